@@ -75,3 +75,21 @@ def current_loads(uploads: DataFrame) -> DataFrame:
     u = uploads.select("load_id", "replaces_load_id")
     replaced = u.where(F.col("replaces_load_id").isNotNull()).select(F.col("replaces_load_id").alias("load_id"))
     return u.select("load_id").distinct().join(replaced.distinct(), "load_id", "left_anti")
+
+
+# The exam list of every load in SQL over `uploads`, as a cross-check of exam_catalog.
+EXAM_CATALOG_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT upload_id, load_id, school_id, source_file, exam_label FROM uploads
+), e AS (
+  SELECT load_id, exam_label, min(school_id) AS school_id,
+         CAST(regexp_extract(exam_label, '^\s*(\d+)', 1) AS INTEGER) AS exam_seq,
+         count(DISTINCT source_file) AS n_files
+  FROM u GROUP BY load_id, exam_label
+)
+SELECT load_id, school_id, exam_seq, exam_label, n_files,
+       count(*) OVER (PARTITION BY load_id) AS n_exams,
+       exam_seq = min(exam_seq) OVER (PARTITION BY load_id) AS is_first,
+       exam_seq = max(exam_seq) OVER (PARTITION BY load_id) AS is_last
+FROM e
+"""

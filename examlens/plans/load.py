@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from examlens.operators import catalogs, cleaning
-from examlens.session import job_dir
+from examlens.session import job_dir, tune_session
 from examlens.sources.sheets import scan_grids
 from examlens.sources.tables import read_table
 
@@ -109,6 +109,7 @@ def store_for(spark: SparkSession, data_dir: str) -> LoadStore:
     The store lives under the shared work folder; within one Spark application
     each input folder is loaded once and later queries read the stored tables.
     """
+    tune_session(spark)
     app = spark.sparkContext.applicationId
     key = (app, os.path.abspath(data_dir))
     if key not in _BUILT:

@@ -10,6 +10,7 @@ jobs write their tables: the cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -32,9 +33,30 @@ def tune_session(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL options the library's plans expect."""
     for key, value in RUNTIME_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers of a local session.
+
+    Workbook decoding runs in Python workers, which import this package.  On a
+    cluster the package is installed on every node; a local session gets a zip
+    of it through ``addPyFile`` once per application.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="examlens-py-")
+    archive = shutil.make_archive(os.path.join(folder, "examlens"), "zip", os.path.dirname(package), "examlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def local_session(app: str = "examlens", cpus: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and timing runs (UI off, small shuffle width)."""
     spark = (
