@@ -94,16 +94,15 @@ def apply_uploads(spark: SparkSession, batch: DataFrame, batch_id: int, sheet_fi
     batch.write.mode("overwrite").partitionBy("batch_id").parquet(store.path("seen_uploads"))
     seen = spark.read.parquet(store.path("seen_uploads")).select(*UPLOAD_COLUMNS)
     touched = batch.select("load_id").distinct()
-    live = touched.join(superseded_loads(seen), "load_id", "left_anti")
-    rows = seen.join(live, "load_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = seen.join(touched, "load_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         facts, status, _ = load_tables(rows, sheet_files)
-        facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
-        facts.write.mode("overwrite").partitionBy("load_id", "exam_seq").parquet(store.path("facts"))
         status.write.mode("overwrite").partitionBy("load_id").parquet(store.path("status"))
-        trend = summaries.section_trend(facts)
-        trend.write.mode("overwrite").partitionBy("load_id").parquet(store.path("trend"))
-        facts.unpersist()
+        # Facts and trend are kept only for loads not known to be superseded.
+        live = facts.join(superseded_loads(seen), "load_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        live.write.mode("overwrite").partitionBy("load_id", "exam_seq").parquet(store.path("facts"))
+        summaries.section_trend(live).write.mode("overwrite").partitionBy("load_id").parquet(store.path("trend"))
+        live.unpersist()
     finally:
         rows.unpersist()
 
@@ -122,7 +121,7 @@ def current_facts(spark: SparkSession, store: MaintainedStore) -> DataFrame:
 
 
 def current_status(spark: SparkSession, store: MaintainedStore) -> DataFrame:
-    """The maintained status table (every listed file of the loads applied)."""
+    """The maintained status table: every listed file of every load applied, superseded or not."""
     df = spark.read.parquet(store.path("status"))
     return df.select(F.col("load_id").cast("bigint"), *[c for c in cleaning.STATUS_COLUMNS if c != "load_id"])
 
