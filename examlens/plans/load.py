@@ -16,17 +16,17 @@ from __future__ import annotations
 
 import hashlib
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from examlens.operators import catalogs, cleaning
-from examlens.session import job_dir, tune_session
+from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
 from examlens.sources.tables import read_table
 
-STORE_TABLES = ("file_checks", "bound_rows", "facts", "facts_strict", "status", "exams", "quarantine", "uploads")
+STORE_TABLES = ("uploads", "exams", "scanned_files", "file_checks", "bound_rows", "facts", "file_flags",
+                "facts_strict", "status", "quarantine")
 
 
 def spread_files(spark: SparkSession, sheet_files: DataFrame) -> DataFrame:
@@ -47,51 +47,61 @@ class LoadStore:
     """Locations of the tables written by :func:`run_load`."""
 
     root: str
+    _frames: dict = field(default_factory=dict, repr=False, compare=False)
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+        """The stored table; its file listing is done once per store and reused."""
+        key = (id(spark), table)
+        if key not in self._frames:
+            self._frames[key] = spark.read.parquet(self.path(table))
+        return self._frames[key]
+
+    def forget(self) -> None:
+        """Drop remembered file listings (after the tables were rewritten)."""
+        self._frames.clear()
 
 
 def stage_files(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, store: LoadStore) -> None:
-    """Stage 1: scan and check every listed file, write file_checks and bound_rows."""
+    """Stage 1: decode every listed file once; write scanned_files, file_checks and bound_rows.
+
+    ``scanned_files`` keeps each listed file's verdict and grid.  The two tables
+    derived from it read only the columns they need, so the grids are decoded
+    once and the file-level table never reads them back.
+    """
     listed = cleaning.listed_files(uploads)
     grids = scan_grids(spread_files(spark, sheet_files.select("path", "content")))
-    files = cleaning.attach_grids(listed, grids).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files.drop("grid").write.mode("overwrite").parquet(store.path("file_checks"))
-        bound = cleaning.bind_grade_layout(files, keep=("school_id", "exam_label"))
-        bound.write.mode("overwrite").parquet(store.path("bound_rows"))
-    finally:
-        files.unpersist()
+    cleaning.attach_grids(listed, grids).write.mode("overwrite").parquet(store.path("scanned_files"))
+    files = store.read(spark, "scanned_files")
+    files.drop("grid").write.mode("overwrite").parquet(store.path("file_checks"))
+    bound = cleaning.bind_grade_layout(files, keep=("school_id", "exam_label"))
+    bound.write.mode("overwrite").parquet(store.path("bound_rows"))
 
 
 def derive_tables(spark: SparkSession, store: LoadStore) -> None:
-    """Stage 2: fact tables, status, exam list and quarantine from the staged rows."""
+    """Stage 2: fact tables, status and quarantine from the staged rows.
+
+    The lenient row plan is cheap to recompute from the staged Parquet rows, so
+    it is planned twice (facts, file flags) rather than cached.
+    """
     bound = store.read(spark, "bound_rows")
     files = store.read(spark, "file_checks")
-    rows = cleaning.lenient_rows(bound).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        facts = cleaning.lenient_facts(rows)
-        facts.write.mode("overwrite").partitionBy("load_id", "exam_seq").parquet(store.path("facts"))
-        flags = cleaning.file_flags(rows)
-        flags.write.mode("overwrite").parquet(store.path("file_flags"))
-    finally:
-        rows.unpersist()
+    write_partitioned(cleaning.lenient_facts(cleaning.lenient_rows(bound)), store.path("facts"),
+                      ["load_id", "exam_seq"])
+    cleaning.file_flags(cleaning.lenient_rows(bound)).write.mode("overwrite").parquet(store.path("file_flags"))
     flags = store.read(spark, "file_flags")
     facts = store.read(spark, "facts")
-    strict = cleaning.strict_facts(bound, flags)
-    strict.write.mode("overwrite").partitionBy("load_id", "exam_seq").parquet(store.path("facts_strict"))
-    status = cleaning.ingest_status(files, flags, facts)
-    status.write.mode("overwrite").parquet(store.path("status"))
+    write_partitioned(cleaning.strict_facts(bound, flags), store.path("facts_strict"), ["load_id", "exam_seq"])
+    cleaning.ingest_status(files, flags, facts).write.mode("overwrite").parquet(store.path("status"))
     status = store.read(spark, "status")
     cleaning.quarantine_rows(bound, status).write.mode("overwrite").parquet(store.path("quarantine"))
 
 
 def run_load(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, store: LoadStore) -> LoadStore:
     """Run both stages of the load and write the exam list; returns the store."""
+    store.forget()
     uploads.dropDuplicates(["upload_id"]).write.mode("overwrite").parquet(store.path("uploads"))
     uploads = store.read(spark, "uploads")
     catalogs.exam_catalog(uploads).write.mode("overwrite").parquet(store.path("exams"))

@@ -25,7 +25,6 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -91,3 +90,20 @@ def work_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of :func:`work_dir` for one job's tables."""
     return os.path.join(work_dir(spark), "examlens", *parts)
+
+
+def write_partitioned(df, path: str, columns: list[str], replace_only_written: bool = False) -> None:
+    """Overwrite Parquet at `path` partitioned by `columns`, about one file per partition.
+
+    The rebalance hint shuffles rows by the partition columns so each output
+    folder is written by few tasks instead of every task writing a small file
+    into every folder; adaptive execution splits an oversized (hot) partition
+    into several files and coalesces small ones.
+
+    By default the whole table is replaced.  With `replace_only_written`, only
+    the partitions present in `df` are replaced (dynamic partition overwrite),
+    which is how a maintained table takes an upsert.
+    """
+    mode = "dynamic" if replace_only_written else "static"
+    (df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy(*columns).parquet(path))

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens.operators import cleaning, summaries
-from examlens.session import job_dir, tune_session
+from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
 from examlens.sources.tables import read_table, table_path
 
@@ -91,17 +91,18 @@ def apply_uploads(spark: SparkSession, batch: DataFrame, batch_id: int, sheet_fi
     """Merge one batch of upload rows into the store; idempotent for a given batch id."""
     tune_session(spark)
     batch = batch.select(*UPLOAD_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)))
-    batch.write.mode("overwrite").partitionBy("batch_id").parquet(store.path("seen_uploads"))
+    write_partitioned(batch, store.path("seen_uploads"), ["batch_id"], replace_only_written=True)
     seen = spark.read.parquet(store.path("seen_uploads")).select(*UPLOAD_COLUMNS)
     touched = batch.select("load_id").distinct()
     rows = seen.join(touched, "load_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         facts, status, _ = load_tables(rows, sheet_files)
-        status.write.mode("overwrite").partitionBy("load_id").parquet(store.path("status"))
+        write_partitioned(status, store.path("status"), ["load_id"], replace_only_written=True)
         # Facts and trend are kept only for loads not known to be superseded.
         live = facts.join(superseded_loads(seen), "load_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        live.write.mode("overwrite").partitionBy("load_id", "exam_seq").parquet(store.path("facts"))
-        summaries.section_trend(live).write.mode("overwrite").partitionBy("load_id").parquet(store.path("trend"))
+        write_partitioned(live, store.path("facts"), ["load_id", "exam_seq"], replace_only_written=True)
+        write_partitioned(summaries.section_trend(live), store.path("trend"), ["load_id"],
+                          replace_only_written=True)
         live.unpersist()
     finally:
         rows.unpersist()
