@@ -19,7 +19,7 @@ from examlens import layouts as L
 from examlens.sources.workbook import NotAWorkbook, read_first_sheet
 
 NULLS = {"", "NA", "N/A", "NaN", "null", "NULL", "None", "#N/A"}
-NUM = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+NUM = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$", re.ASCII)
 WS = re.compile(r"^\s+|\s+$", re.UNICODE)
 
 

@@ -11,7 +11,7 @@ from examlens.functions import (
     split_class, student_label, truncate_number,
 )
 
-NUM = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+NUM = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$", re.ASCII)
 
 
 def one(spark, values, fn, typ="string"):
