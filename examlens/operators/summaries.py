@@ -177,11 +177,11 @@ def section_changes(facts: DataFrame) -> DataFrame:
 def unparsed_measures(kept: DataFrame) -> DataFrame:
     """Score cells present but not numbers, per file: absence marks (`G`) and other text."""
     cells = F.array(*[F.col(f"{slug}_{m}") for slug in L.SUBJECT_SLUGS.values() for m in L.MEASURE_NAMES])
-    each = kept.select("load_id", "source_file", F.explode(cells).alias("cell")).where(F.col("cell").isNotNull())
+    each = kept.select("load_id", "source_file", F.explode(cells).alias("cell"))
     absent = F.trim("cell") == "G"
     other = ~absent & plain_number("cell").isNull()
     return each.groupBy("load_id", "source_file").agg(
-        F.count(F.lit(1)).alias("cells"),
+        F.count("cell").alias("cells"),
         F.count(F.when(absent, 1)).alias("absent"),
         F.count(F.when(other, 1)).alias("other_text"),
     )

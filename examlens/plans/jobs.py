@@ -275,15 +275,25 @@ def student_report_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_report_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-school cards, written with one folder per load under the load store."""
+    store = _store(spark, data_dir)
     fp = _facts_pos(spark, data_dir)
-    return reports.batch_report_cards(fp, _exams(spark, data_dir), _catalog(spark, data_dir),
-                                      reports.sorted_roster(fp))
+    cards = reports.batch_report_cards(fp, _exams(spark, data_dir), _catalog(spark, data_dir),
+                                       reports.sorted_roster(fp))
+    path = store.path("cards_school")
+    reports.write_cards(cards, path, ["load_id"])
+    return reports.read_cards(spark, path, cards.columns)
 
 
 def section_cards_every_section_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards of every section, written with one folder per load and section under the load store."""
+    store = _store(spark, data_dir)
     fp = _facts_pos(spark, data_dir)
-    return reports.section_cards_every_section(fp, _exams(spark, data_dir), _catalog(spark, data_dir),
-                                               reports.sorted_roster(fp))
+    cards = reports.section_cards_every_section(fp, _exams(spark, data_dir), _catalog(spark, data_dir),
+                                                reports.sorted_roster(fp))
+    path = store.path("cards_section")
+    reports.write_cards(cards, path, ["load_id", "section"])
+    return reports.read_cards(spark, path, cards.columns)
 
 
 def student_subject_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
