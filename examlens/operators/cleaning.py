@@ -66,12 +66,19 @@ def attach_grids(listed: DataFrame, grids: DataFrame) -> DataFrame:
     """Listed files with their scanned grid and the file-level checks before binding.
 
     `precheck` is the first failing check among missing, bad_grade, unreadable
-    and wrong_width, or null when the file can be bound.
+    and wrong_width, or null when the file can be bound.  Found files are an
+    inner join of the file list onto the scanned grids, so the grids stay where
+    they were decoded whenever the list is small enough to broadcast; missing
+    files come from an anti-join on paths alone.
     """
-    g = grids.select(
-        F.col("path").alias("_path"), F.lit(True).alias("found"), "failed", "width", "format", "grid"
+    g = grids.select(F.col("path").alias("source_file"), "failed", "width", "format", "grid")
+    found = g.join(listed, "source_file").withColumn("found", F.lit(True))
+    missing = listed.join(grids.select(F.col("path").alias("source_file")), "source_file", "left_anti").select(
+        *listed.columns, F.lit(None).cast("boolean").alias("failed"), F.lit(None).cast("int").alias("width"),
+        F.lit(None).cast("string").alias("format"), F.lit(None).cast("array<array<string>>").alias("grid"),
+        F.lit(None).cast("boolean").alias("found"),
     )
-    files = listed.join(g, listed.source_file == g._path, "left").drop("_path")
+    files = found.unionByName(missing)
     exp = expected_width(F.col("grade"))
     precheck = (
         F.when(F.col("found").isNull(), F.lit("missing"))
@@ -111,21 +118,49 @@ def _bind(cells: Column, grade: Column, name: str) -> Column:
     return expr.alias(name)
 
 
-def bind_grade_layout(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Data rows (physical row 5 on) of files passing width and grade checks, named by position."""
-    ok = files.where(F.col("precheck").isNull())
-    rows = ok.select(
-        "load_id", "source_file", "exam_seq", "grade", "width", *keep,
-        F.posexplode("grid").alias("row_no", "_row"),
-    ).where(F.col("row_no") >= FIRST_DATA_ROW)
+FILE_COLUMNS = ["load_id", "source_file", "school_id", "grade", "file_pos", "exam_label", "exam_seq", "loaded_at",
+                "replaces_load_id", "width", "expected", "precheck", "data_rows"]
+
+
+def sheet_rows(files: DataFrame) -> DataFrame:
+    """One pass over the files: a verdict row per file (`is_file` true) and its bound data rows.
+
+    Each file's grid is exploded once with a leading empty slot: slot 0 carries
+    the file-level columns, the others the physical rows.  Only data rows
+    (physical row 5 on) of files that can be bound get cells, named by the
+    grade layout.
+    """
+    slots = F.concat(F.array(F.lit(None).cast("array<string>")),
+                     F.coalesce(F.when(F.col("precheck").isNull(), F.col("grid")),
+                                F.array().cast("array<array<string>>")))
+    exploded = files.select(*FILE_COLUMNS, F.posexplode(slots).alias("_slot", "_row"))
+    exploded = exploded.where((F.col("_slot") == 0) | (F.col("_slot") > FIRST_DATA_ROW))
     cells = _fit_cells(F.col("_row"), F.col("width"))
-    rows = rows.select("*", cells.alias("_cells"))
+    exploded = exploded.select("*", cells.alias("_cells"))
     bound = [_bind(F.col("_cells"), F.col("grade"), name) for name in L.bound_columns()]
-    return rows.select(
-        "load_id", "source_file", "exam_seq", F.col("row_no").cast("int").alias("row_no"), *keep, *bound
+    return exploded.select(
+        *FILE_COLUMNS, (F.col("_slot") == 0).alias("is_file"),
+        F.when(F.col("_slot") > 0, F.col("_slot") - 1).cast("int").alias("row_no"), *bound,
     )
 
 
+def file_checks(rows: DataFrame) -> DataFrame:
+    """The file-level rows of :func:`sheet_rows`."""
+    return rows.where("is_file").select(*FILE_COLUMNS)
+
+
+def bound_rows(rows: DataFrame, keep: tuple[str, ...] = ("school_id", "exam_label")) -> DataFrame:
+    """The data rows of :func:`sheet_rows`, cells named by the grade layout."""
+    return rows.where(~F.col("is_file")).select(
+        "load_id", "source_file", "exam_seq", "row_no", *keep, *L.bound_columns()
+    )
+
+
+def bind_grade_layout(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data rows (physical row 5 on) of files passing width and grade checks, named by position."""
+    return bound_rows(sheet_rows(files), keep)
+
+
 BOUND_KEYS = ["load_id", "source_file", "exam_seq", "row_no"]
 
 
@@ -215,7 +250,8 @@ def lenient_rows(bound: DataFrame) -> DataFrame:
     filter (first row of its key, at least one numeric measure) has two hyphens
     in its class.
     """
-    keyed = with_first_flag(with_student_keys(bound)).where(F.col("_pos") == 1)
+    by_file = bound.repartition("load_id", "source_file")
+    keyed = with_first_flag(with_student_keys(by_file)).where(F.col("_pos") == 1)
     scored = keyed.withColumn("_subjects", scored_subjects())
     reaching = F.size("_subjects") > 0
     per_file = Window.partitionBy("load_id", "source_file")

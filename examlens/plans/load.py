@@ -25,8 +25,7 @@ from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
 from examlens.sources.tables import read_table
 
-STORE_TABLES = ("uploads", "exams", "scanned_files", "file_checks", "bound_rows", "facts", "file_flags",
-                "facts_strict", "status", "quarantine")
+STORE_TABLES = ("uploads", "exams", "sheet_rows", "facts", "file_flags", "facts_strict", "status", "quarantine")
 
 
 def spread_files(spark: SparkSession, sheet_files: DataFrame) -> DataFrame:
@@ -53,10 +52,18 @@ class LoadStore:
         return os.path.join(self.root, table)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The stored table; its file listing is done once per store and reused."""
+        """The stored table; its file listing is done once per store and reused.
+
+        ``file_checks`` and ``bound_rows`` are the two halves of ``sheet_rows``.
+        """
         key = (id(spark), table)
         if key not in self._frames:
-            self._frames[key] = spark.read.parquet(self.path(table))
+            if table == "file_checks":
+                self._frames[key] = cleaning.file_checks(self.read(spark, "sheet_rows"))
+            elif table == "bound_rows":
+                self._frames[key] = cleaning.bound_rows(self.read(spark, "sheet_rows"))
+            else:
+                self._frames[key] = spark.read.parquet(self.path(table))
         return self._frames[key]
 
     def forget(self) -> None:
@@ -65,19 +72,16 @@ class LoadStore:
 
 
 def stage_files(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, store: LoadStore) -> None:
-    """Stage 1: decode every listed file once; write scanned_files, file_checks and bound_rows.
+    """Stage 1: decode every listed file once and write the flat ``sheet_rows`` table.
 
-    ``scanned_files`` keeps each listed file's verdict and grid.  The two tables
-    derived from it read only the columns they need, so the grids are decoded
-    once and the file-level table never reads them back.
+    It holds one verdict row per listed file and the bound data rows of every
+    file that can be bound; ``file_checks`` and ``bound_rows`` are its two
+    halves, read with column pruning.
     """
     listed = cleaning.listed_files(uploads)
     grids = scan_grids(spread_files(spark, sheet_files.select("path", "content")))
-    cleaning.attach_grids(listed, grids).write.mode("overwrite").parquet(store.path("scanned_files"))
-    files = store.read(spark, "scanned_files")
-    files.drop("grid").write.mode("overwrite").parquet(store.path("file_checks"))
-    bound = cleaning.bind_grade_layout(files, keep=("school_id", "exam_label"))
-    bound.write.mode("overwrite").parquet(store.path("bound_rows"))
+    rows = cleaning.sheet_rows(cleaning.attach_grids(listed, grids))
+    rows.write.mode("overwrite").parquet(store.path("sheet_rows"))
 
 
 def derive_tables(spark: SparkSession, store: LoadStore) -> None:

@@ -96,38 +96,60 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
     except Exception as exc:  # corrupt zip, truncated member, bad XML
         raise NotAWorkbook(f"{type(exc).__name__}: {exc}") from exc
 
+    return _sheet_rows(root, shared)
+
+
+_V = f"{_MAIN}v"
+_IS = f"{_MAIN}is"
+_ROW = f"{_MAIN}row"
+_DIGITS = "0123456789"
+
+
+def _cell_value(c, kind: str, shared: list[str]) -> str | None:
+    if kind == "inlineStr":
+        node = c.find(_IS)
+        return _text_of(node) if node is not None else None
+    raw = c.findtext(_V)
+    if raw is None:
+        return None
+    if kind == "s":
+        try:
+            return shared[int(raw)]
+        except (ValueError, IndexError):
+            return None
+    if kind in ("str", "e"):
+        return raw
+    if kind == "b":
+        return "TRUE" if raw.strip() == "1" else "FALSE"
+    if raw.isdigit():
+        return str(int(raw))
+    return number_text(raw)
+
+
+def _sheet_rows(root, shared: list[str]) -> list[list[str | None]]:
+    """Rows of a parsed worksheet, positioned by their cell references."""
+    columns: dict[str, int] = {}
     rows: dict[int, dict[int, str | None]] = {}
     data = root.find(f"{_MAIN}sheetData")
     next_row = 0
-    for row in [] if data is None else data.iter(f"{_MAIN}row"):
+    for row in [] if data is None else data.iter(_ROW):
         r_attr = row.get("r")
         r = int(r_attr) - 1 if r_attr and r_attr.isdigit() else next_row
         next_row = r + 1
         cells: dict[int, str | None] = {}
         next_col = 0
-        for c in row.iter(f"{_MAIN}c"):
+        for c in row:
             ref = c.get("r")
-            m = _CELL_REF.match(ref or "")
-            col = _column_index(m.group(1)) if m else next_col
-            next_col = col + 1
-            kind = c.get("t", "n")
-            v = c.find(f"{_MAIN}v")
-            value: str | None
-            if kind == "s":
-                try:
-                    value = shared[int(v.text)] if v is not None and v.text is not None else None
-                except (ValueError, IndexError):
-                    value = None
-            elif kind == "inlineStr":
-                node = c.find(f"{_MAIN}is")
-                value = _text_of(node) if node is not None else None
-            elif kind in ("str", "e"):
-                value = v.text if v is not None else None
-            elif kind == "b":
-                value = None if v is None or v.text is None else ("TRUE" if v.text.strip() == "1" else "FALSE")
+            if ref:
+                letters = ref.rstrip(_DIGITS)
+                col = columns.get(letters)
+                if col is None:
+                    col = _column_index(letters) if _CELL_REF.match(ref) else next_col
+                    columns[letters] = col
             else:
-                value = number_text(v.text) if v is not None and v.text is not None else None
-            cells[col] = value
+                col = next_col
+            next_col = col + 1
+            cells[col] = _cell_value(c, c.get("t", "n"), shared)
         rows[r] = cells
     if not rows:
         return []

@@ -68,15 +68,20 @@ def _read(spark: SparkSession, store: MaintainedStore, table: str) -> DataFrame
 
 
 def load_tables(uploads: DataFrame, sheet_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(facts, status, file_checks) of the loads listed in `uploads`, as one plan per output."""
+    """(facts, status, sheet_rows) of the loads listed in `uploads`.
+
+    The decoded sheet rows are persisted so facts and status decode each file
+    once; the caller unpersists the returned `sheet_rows` after writing.
+    """
     listed = cleaning.listed_files(uploads)
     wanted = sheet_files.join(listed.select(F.col("source_file").alias("path")).distinct(), "path", "left_semi")
-    files = cleaning.attach_grids(listed, scan_grids(wanted.select("path", "content")))
-    bound = cleaning.bind_grade_layout(files, keep=("school_id", "exam_label"))
-    rows = cleaning.lenient_rows(bound)
-    facts = cleaning.lenient_facts(rows)
-    status = cleaning.ingest_status(files, cleaning.file_flags(rows), facts)
-    return facts, status, files.drop("grid")
+    rows = cleaning.sheet_rows(cleaning.attach_grids(listed, scan_grids(wanted.select("path", "content"))))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    files, bound = cleaning.file_checks(rows), cleaning.bound_rows(rows)
+    lenient = cleaning.lenient_rows(bound)
+    facts = cleaning.lenient_facts(lenient)
+    status = cleaning.ingest_status(files, cleaning.file_flags(lenient), facts)
+    return facts, status, rows
 
 
 def superseded_loads(seen: DataFrame) -> DataFrame:
@@ -94,9 +99,9 @@ def apply_uploads(spark: SparkSession, batch: DataFrame, batch_id: int, sheet_fi
     write_partitioned(batch, store.path("seen_uploads"), ["batch_id"], replace_only_written=True)
     seen = spark.read.parquet(store.path("seen_uploads")).select(*UPLOAD_COLUMNS)
     touched = batch.select("load_id").distinct()
-    rows = seen.join(touched, "load_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = seen.join(touched, "load_id", "left_semi")
+    facts, status, decoded = load_tables(rows, sheet_files)
     try:
-        facts, status, _ = load_tables(rows, sheet_files)
         write_partitioned(status, store.path("status"), ["load_id"], replace_only_written=True)
         # Facts and trend are kept only for loads not known to be superseded.
         live = facts.join(superseded_loads(seen), "load_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,7 +110,7 @@ def apply_uploads(spark: SparkSession, batch: DataFrame, batch_id: int, sheet_fi
                           replace_only_written=True)
         live.unpersist()
     finally:
-        rows.unpersist()
+        decoded.unpersist()
 
 
 def _current(spark: SparkSession, store: MaintainedStore, table: str, columns: list[str]) -> DataFrame:
