@@ -70,6 +70,28 @@ def load_history(uploads: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def load_quality(status: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """One line per load: files by status and quarantined data rows by reason.
+
+    A data team's rollup of the load's health: how many listed files loaded,
+    how many were rejected and why, and how many data rows of loaded files
+    became no fact and why.
+    """
+    files = status.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        *[F.count(F.when(F.col("status") == s, 1)).alias(f"files_{s}")
+          for s in ("loaded", "missing", "bad_grade", "unreadable", "wrong_width", "bad_class", "empty")],
+        F.sum("data_rows").alias("data_rows"), F.sum("fact_rows").alias("fact_rows"),
+    )
+    rows = quarantine.groupBy("load_id").agg(
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(f"rows_{r}")
+          for r in ("nameless", "duplicate_key", "no_scores", "bad_class")]
+    )
+    out = files.join(rows, "load_id", "left")
+    counts = [c for c in out.columns if c.startswith("rows_")]
+    return out.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in counts else F.col(c) for c in out.columns])
+
+
 def current_loads(uploads: DataFrame) -> DataFrame:
     """Load ids that no uploads row names as replaced."""
     u = uploads.select("load_id", "replaces_load_id")

@@ -136,3 +136,25 @@ def section_comparison(strict: DataFrame, exams: DataFrame) -> DataFrame:
     )
     cols = ["load_id", "exam_seq", "exam_tag", "section", "subject", "rows", "mean_correct"]
     return per_subject.select(*cols).unionByName(overall.select(*cols))
+
+
+def net_progress(facts: DataFrame, exams: DataFrame) -> DataFrame:
+    """Change in NET score between each load's first and last exam, per student and subject.
+
+    Pairs rows like :func:`progress_first_last`; `net_delta` is the last net
+    minus the first, null when either is missing.
+    """
+    ends = endpoints(exams)
+    f = facts.join(ends, "load_id")
+    first = f.where(F.col("exam_seq") == F.col("first_seq")).select(
+        "load_id", "subject", "student_key", F.col("source_file").alias("first_file"), F.col("net").alias("first_net")
+    )
+    last = f.where(F.col("exam_seq") == F.col("last_seq")).select(
+        "load_id", "subject", "student_key", F.col("source_file").alias("last_file"), "student_name",
+        F.col("net").alias("last_net"),
+    )
+    pairs = first.join(last, ["load_id", "subject", "student_key"])
+    return pairs.select(
+        "load_id", "subject", "student_key", "first_file", "last_file", "student_name", "first_net", "last_net",
+        (F.col("last_net") - F.col("first_net")).alias("net_delta"),
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlens import layouts as L
 from examlens.operators import catalogs, cleaning, exam_reports, progress, reports, summaries
 from examlens.operators.cleaning import FACT_COLUMNS
 from examlens.plans.load import LoadStore, store_for
@@ -85,7 +86,6 @@ def validate_sheet_width_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bind_grade_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from examlens import layouts as L
     bound = _table(spark, data_dir, "bound_rows")
     return bound.select("load_id", "source_file", "exam_seq", "row_no", *L.bound_columns())
 
@@ -130,6 +130,10 @@ def exam_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exams(spark, data_dir)
 
 
+def load_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogs.load_quality(_table(spark, data_dir, "status"), _table(spark, data_dir, "quarantine"))
+
+
 def load_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.load_history(_table(spark, data_dir, "uploads"), _table(spark, data_dir, "status"))
 
@@ -228,6 +232,10 @@ def top_decliners_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.top_decliners(progress_first_last_job(spark, data_dir))
 
 
+def net_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.net_progress(stored_facts(spark, data_dir), _exams(spark, data_dir))
+
+
 def unmatched_endpoint_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.unmatched_endpoint_students(stored_facts(spark, data_dir), _exams(spark, data_dir))
 
