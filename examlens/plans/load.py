@@ -1,9 +1,10 @@
 """The load job: listed files -> scanned sheets -> bound rows -> fact tables.
 
-Stage 1 scans every stored file once and writes two staging tables into the
-shared work folder: ``file_checks`` (one row per listed file with its
-file-level verdict) and ``bound_rows`` (one row per data row, cells named by
-the grade layout).  Writing them cuts the lineage back to the raw bytes, so a
+Stage 1 decodes every stored file once and writes the flat ``sheet_rows``
+staging table into the shared work folder: a verdict row per listed file and
+its data rows with cells named by the grade layout.  The verdict rows are also
+written as the small ``file_checks`` table; the data rows are read as
+``bound_rows``.  Writing them cuts the lineage back to the raw bytes, so a
 lost executor re-reads a staged table instead of re-decoding files.
 
 Stage 2 derives, from ``bound_rows``, the lenient and strict fact tables
@@ -25,7 +26,8 @@ from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
 from examlens.sources.tables import read_table
 
-STORE_TABLES = ("uploads", "exams", "sheet_rows", "facts", "file_flags", "facts_strict", "status", "quarantine")
+STORE_TABLES = ("uploads", "exams", "sheet_rows", "file_checks", "facts", "file_flags", "facts_strict", "status",
+                "quarantine")
 
 
 def spread_files(spark: SparkSession, sheet_files: DataFrame) -> DataFrame:
@@ -54,13 +56,11 @@ class LoadStore:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The stored table; its file listing is done once per store and reused.
 
-        ``file_checks`` and ``bound_rows`` are the two halves of ``sheet_rows``.
+        ``bound_rows`` is the data-row half of ``sheet_rows``.
         """
         key = (id(spark), table)
         if key not in self._frames:
-            if table == "file_checks":
-                self._frames[key] = cleaning.file_checks(self.read(spark, "sheet_rows"))
-            elif table == "bound_rows":
+            if table == "bound_rows":
                 self._frames[key] = cleaning.bound_rows(self.read(spark, "sheet_rows"))
             else:
                 self._frames[key] = spark.read.parquet(self.path(table))
@@ -75,13 +75,17 @@ def stage_files(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame,
     """Stage 1: decode every listed file once and write the flat ``sheet_rows`` table.
 
     It holds one verdict row per listed file and the bound data rows of every
-    file that can be bound; ``file_checks`` and ``bound_rows`` are its two
-    halves, read with column pruning.
+    file that can be bound.  The verdict rows are also written on their own as
+    ``file_checks``; ``bound_rows`` is read from it with column pruning.
     """
     listed = cleaning.listed_files(uploads)
     grids = scan_grids(spread_files(spark, sheet_files.select("path", "content")))
     rows = cleaning.sheet_rows(cleaning.attach_grids(listed, grids))
     rows.write.mode("overwrite").parquet(store.path("sheet_rows"))
+    # The file verdicts are read by many jobs; a small table of their own spares
+    # those jobs a pass over every staged row.
+    files = cleaning.file_checks(store.read(spark, "sheet_rows"))
+    files.write.mode("overwrite").parquet(store.path("file_checks"))
 
 
 def derive_tables(spark: SparkSession, store: LoadStore) -> None:
