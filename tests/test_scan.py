@@ -93,3 +93,46 @@ def test_scan_matches_standard_library_reader(spark, name):
     got = {(r.path, r.row_no): (r.format, r.width, r.cells, r.failed)
            for r in scan_sheets(read_table(spark, d, "sheet_files")).collect()}
     assert got == brute_scan(d)
+
+
+def regex_sheet(content):
+    """A second, regex-based reading of a workbook's first sheet (cell texts by reference)."""
+    import html
+    import re
+    import zipfile
+
+    z = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        sst = z.read("xl/sharedStrings.xml").decode()
+        shared = [html.unescape("".join(re.findall(r"<t[^>]*>(.*?)</t>", si, re.S)))
+                  for si in re.findall(r"<si>(.*?)</si>", sst, re.S)]
+    xml = z.read("xl/worksheets/sheet1.xml").decode()
+    cells = {}
+    for ref, attrs, body in re.findall(r'<c r="([A-Z]+\d+)"([^>]*)>(.*?)</c>', xml, re.S):
+        kind = re.search(r't="(\w+)"', attrs)
+        kind = kind.group(1) if kind else "n"
+        v = re.search(r"<v>(.*?)</v>", body, re.S)
+        if kind == "s":
+            val = shared[int(v.group(1))]
+        elif kind == "inlineStr":
+            val = html.unescape("".join(re.findall(r"<t[^>]*>(.*?)</t>", body, re.S)))
+        else:
+            x = float(v.group(1))
+            val = str(int(x)) if x.is_integer() else repr(x)
+        m = re.match(r"([A-Z]+)(\d+)", ref)
+        col = 0
+        for ch in m.group(1):
+            col = col * 26 + ord(ch) - 64
+        cells[(int(m.group(2)) - 1, col - 1)] = val
+    return cells
+
+
+def test_workbook_reader_agrees_with_regex_reading(odd_dir):
+    for r in pq.read_table(f"{odd_dir}/sheet_files.parquet").to_pylist():
+        if r["content"][:4] != b"PK\x03\x04":
+            continue
+        rows = read_first_sheet(r["content"])
+        got = {(i, j): v for i, row in enumerate(rows) for j, v in enumerate(row) if v not in (None, "")}
+        want = {k: v for k, v in regex_sheet(r["content"]).items() if v != ""}
+        assert got == want, r["path"]
