@@ -29,7 +29,7 @@ from examlens.functions import (
     split_class,
     truncate_number,
 )
-from examlens.sources.sheets import _fit_cells
+from examlens.sources.sheets import fit_cells
 
 FACT_COLUMNS = [
     "load_id", "school_id", "exam_seq", "exam_label", "source_file", "student_key", "student_no",
@@ -39,7 +39,6 @@ FACT_COLUMNS = [
 STATUS_COLUMNS = ["load_id", "source_file", "exam_seq", "status", "width", "data_rows", "fact_rows"]
 
 FIRST_DATA_ROW = 5
-HEADER_ROW = 2
 
 
 def listed_files(uploads: DataFrame) -> DataFrame:
@@ -135,7 +134,7 @@ def sheet_rows(files: DataFrame) -> DataFrame:
                                 F.array().cast("array<array<string>>")))
     exploded = files.select(*FILE_COLUMNS, F.posexplode(slots).alias("_slot", "_row"))
     exploded = exploded.where((F.col("_slot") == 0) | (F.col("_slot") > FIRST_DATA_ROW))
-    cells = _fit_cells(F.col("_row"), F.col("width"))
+    cells = fit_cells(F.col("_row"), F.col("width"))
     exploded = exploded.select("*", cells.alias("_cells"))
     bound = [_bind(F.col("_cells"), F.col("grade"), name) for name in L.bound_columns()]
     return exploded.select(

@@ -62,6 +62,7 @@ def local_session(app: str = "examlens", cpus: str = "*", shuffle_partitions: in
         SparkSession.builder.master(f"local[{cpus}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .getOrCreate()

@@ -39,6 +39,9 @@ FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 SCAN_COLUMNS = ["path", "row_no", "format", "width", "cells", "failed", "error"]
 
+# Physical row (from 0) of the header; its field count is the sheet's width.
+HEADER_ROW = 2
+
 _GRID = T.StructType(
     [
         T.StructField("opened", T.BooleanType()),
@@ -116,7 +119,7 @@ def _text_grid(content: Column) -> tuple[Column, Column]:
     return grid, undecodable
 
 
-def _fit_cells(row: Column, width: Column) -> Column:
+def fit_cells(row: Column, width: Column) -> Column:
     """Pad or cut a row to `width` cells and turn missing-value tokens into null."""
     padded = F.slice(F.concat(row, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
     return F.transform(padded, lambda c: F.when(~c.isin(*NULL_TOKENS), c))
@@ -143,7 +146,7 @@ def scan_grids(sheet_files: DataFrame) -> DataFrame:
         F.when(undecodable & ~opened, F.lit("bytes undefined in windows-1254")).alias("_decode_error"),
         F.col("_wb.error").alias("_wb_error"),
     )
-    short = F.coalesce(F.size("_grid"), F.lit(0)) < 3
+    short = F.coalesce(F.size("_grid"), F.lit(0)) < HEADER_ROW + 1
     failed = F.col("_grid").isNull() | short
     error = (
         F.when(F.col("_grid").isNull(), F.coalesce("_decode_error", F.lit("unreadable")))
@@ -155,7 +158,7 @@ def scan_grids(sheet_files: DataFrame) -> DataFrame:
         F.when(~failed, F.col("_format")).alias("format"),
         failed.alias("failed"),
         error.alias("error"),
-        F.when(~failed, F.size(F.col("_grid")[2])).cast("int").alias("width"),
+        F.when(~failed, F.size(F.col("_grid")[HEADER_ROW])).cast("int").alias("width"),
         F.when(~failed, F.col("_grid")).alias("grid"),
     )
 
@@ -173,7 +176,7 @@ def explode_grids(grids: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.col("row_no").cast("int").alias("row_no"),
         "format",
         "width",
-        F.when(F.col("_row").isNotNull(), _fit_cells(F.col("_row"), F.col("width"))).alias("cells"),
+        F.when(F.col("_row").isNotNull(), fit_cells(F.col("_row"), F.col("width"))).alias("cells"),
         "failed",
         "error",
     )
