@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlens.functions import display_int
+from examlens.operators.filters import score_delta
 
 TOP_K = 10
 
@@ -39,7 +40,7 @@ def progress_first_last(facts: DataFrame, exams: DataFrame) -> DataFrame:
     pairs = first.join(last, ["load_id", "subject", "student_key"])
     return pairs.select(
         "load_id", "subject", "student_key", "first_file", "last_file", "class_label", "student_name",
-        "first_correct", "last_correct", "last_wrong", (F.col("last_correct") - F.col("first_correct")).alias("delta"),
+        "first_correct", "last_correct", "last_wrong", score_delta("first_correct", "last_correct").alias("delta"),
     )
 
 
@@ -97,7 +98,7 @@ def progress_by_subject(strict: DataFrame, exams: DataFrame) -> DataFrame:
     pairs = first.join(second, ["load_id", "subject", "student_no"])
     return pairs.select(
         "load_id", "subject", "student_no", "student_name", "class_label", "first_correct", "second_correct",
-        (F.col("second_correct") - F.col("first_correct")).alias("delta"),
+        score_delta("first_correct", "second_correct").alias("delta"),
     )
 
 
@@ -156,5 +157,5 @@ def net_progress(facts: DataFrame, exams: DataFrame) -> DataFrame:
     pairs = first.join(last, ["load_id", "subject", "student_key"])
     return pairs.select(
         "load_id", "subject", "student_key", "first_file", "last_file", "student_name", "first_net", "last_net",
-        (F.col("last_net") - F.col("first_net")).alias("net_delta"),
+        score_delta("first_net", "last_net").alias("net_delta"),
     )

@@ -113,3 +113,20 @@ def test_status(spark, gold):
     st = jobs.ingest_status_job(spark, gold)
     assert rows(st, "exam_seq", "status", "width", "data_rows", "fact_rows") == [
         (1, "loaded", 24, 9, 14), (2, "loaded", 24, 5, 15)]
+
+
+def test_composable_selections(spark, gold):
+    from examlens.operators import filters, reports
+    facts = jobs.load_exam_facts_job(spark, gold)
+    exams = jobs.exam_catalog_job(spark, gold)
+    assert filters.filter_subject(facts, "TOPLAM").select("subject").distinct().count() == 1
+    assert filters.filter_subject(facts).count() == facts.count()
+    assert {r.section for r in filters.filter_section(facts, "A").collect()} == {"A"}
+    assert {r.exam_seq for r in filters.filter_endpoint_exams(facts, exams).collect()} == {1, 2}
+    both = filters.union_exams(facts.where("exam_seq = 1"), facts.where("exam_seq = 2"))
+    assert both.count() == facts.count()
+    fp = reports.with_file_pos(facts, jobs._table(spark, gold, "file_checks"))
+    roster = reports.latest_roster(fp)
+    card = reports.student_report_card(fp, exams, jobs.subject_catalog_job(spark, gold), roster, 1, "Naz Ak (No: 107)")
+    assert {(r.subject, r.exam_seq, r.correct) for r in card.collect()} == {
+        ("TÜRKÇE", 1, 9), ("TÜRKÇE", 2, 0), ("TOPLAM", 1, 9), ("TOPLAM", 2, 0)}
