@@ -182,7 +182,7 @@ def with_student_keys(bound: DataFrame) -> DataFrame:
 
 
 def resolve_student_keys(bound: DataFrame) -> DataFrame:
-    """The key of every named data row (contract view of :func:`with_student_keys`)."""
+    """The key of every named data row: number, normalised name and the key they give."""
     return with_student_keys(bound).select(
         "load_id", "source_file", "row_no", "student_no", "name_norm", "student_key"
     )
@@ -192,13 +192,6 @@ def _per_key():
     return Window.partitionBy("load_id", "source_file", "student_key")
 
 
-def with_first_flag(keyed: DataFrame) -> DataFrame:
-    """Mark each file's first row per key (by physical position) and count repeats."""
-    return keyed.withColumn("_pos", F.row_number().over(_per_key().orderBy("row_no"))).withColumn(
-        "_dupes", F.count(F.lit(1)).over(_per_key()) - 1
-    )
-
-
 def dedup_first_rows(keyed: DataFrame) -> DataFrame:
     """One row per (load, file, key): the smallest row_no and how many later rows were dropped."""
     return keyed.groupBy("load_id", "source_file", "student_key").agg(
@@ -242,20 +235,37 @@ def _two_hyphens(c: Column) -> Column:
     return F.coalesce(c.rlike("-.*-"), F.lit(False))
 
 
-def lenient_rows(bound: DataFrame) -> DataFrame:
-    """Kept rows of the lenient profile with their scored subjects and file rejection flag.
+def keyed_rows(bound: DataFrame) -> DataFrame:
+    """Every bound row with its key and the per-file verdicts of the lenient profile.
 
-    A file is rejected (`bad_class_file`) when any row that reaches the class
-    filter (first row of its key, at least one numeric measure) has two hyphens
-    in its class.
+    Adds `student_no`, `name_norm` and `student_key` (null for nameless rows),
+    `first` (the file's first row of its key), `dropped` (other rows of that key
+    in the file), `_subjects` (subjects with a numeric measure) and
+    `bad_class_file`: true when any first row with a score has two hyphens in
+    its class, which rejects the whole file.  Rows are shuffled once, by file;
+    both windows reuse that partitioning, and a file's size is bounded.
     """
     by_file = bound.repartition("load_id", "source_file")
-    keyed = with_first_flag(with_student_keys(by_file)).where(F.col("_pos") == 1)
-    scored = keyed.withColumn("_subjects", scored_subjects())
-    reaching = F.size("_subjects") > 0
-    per_file = Window.partitionBy("load_id", "source_file")
-    flag = F.max(reaching & _two_hyphens(F.col("class_label"))).over(per_file)
-    return scored.withColumn("bad_class_file", flag)
+    named = F.col("student_name").isNotNull()
+    no = F.coalesce(truncate_number("no_text"), F.lit(0))
+    norm = F.when(named, normalize_name("student_name"))
+    key = F.when(named, F.when(no > 0, no.cast("string")).otherwise(norm))
+    rows = by_file.select("*", no.alias("student_no"), norm.alias("name_norm"), key.alias("student_key"))
+    per_key = _per_key()
+    rows = rows.select(
+        "*",
+        (named & (F.row_number().over(per_key.orderBy("row_no")) == 1)).alias("first"),
+        F.when(named, F.count(F.lit(1)).over(per_key) - 1).alias("dropped"),
+        scored_subjects().alias("_subjects"),
+    )
+    reaching = F.col("first") & (F.size("_subjects") > 0)
+    flag = F.max(reaching & _two_hyphens(F.col("class_label"))).over(Window.partitionBy("load_id", "source_file"))
+    return rows.withColumn("bad_class_file", flag)
+
+
+def lenient_rows(bound: DataFrame) -> DataFrame:
+    """Kept rows of the lenient profile (first row per key) with their scored subjects."""
+    return keyed_rows(bound).where("first")
 
 
 def lenient_facts(rows: DataFrame) -> DataFrame:
@@ -270,7 +280,7 @@ def lenient_facts(rows: DataFrame) -> DataFrame:
 
 
 def file_flags(rows: DataFrame) -> DataFrame:
-    """(load_id, source_file, bad_class) for every bound file with kept rows."""
+    """(load_id, source_file, bad_class) for every bound file with keyed rows."""
     return rows.groupBy("load_id", "source_file").agg(F.max("bad_class_file").alias("bad_class"))
 
 
@@ -282,14 +292,13 @@ def strict_facts(bound: DataFrame, flags: DataFrame) -> DataFrame:
     rows = rows.select(
         "load_id", "school_id", "source_file", "exam_seq", "exam_label",
         F.coalesce(truncate_number("no_text"), F.lit(0)).alias("student_no"),
-        "student_name", "class_label", F.inline(measure_structs()),
+        "student_name", "class_label", F.inline(scored_subjects()),
     )
     group = ["load_id", "school_id", "source_file", "exam_seq", "exam_label", "student_no", "student_name",
              "class_label", "subject"]
     merged = rows.groupBy(*group).agg(
         F.avg("correct").alias("correct"), F.avg("wrong").alias("wrong"), F.avg("net").alias("net")
     )
-    merged = merged.where(F.col("correct").isNotNull() | F.col("wrong").isNotNull() | F.col("net").isNotNull())
     grade, section = split_class(F.col("class_label"))
     merged = merged.where(F.col("class_label").contains("-")).select("*", grade.alias("grade"), section.alias("section"))
     complete = merged.where(
@@ -317,20 +326,14 @@ def ingest_status(files: DataFrame, flags: DataFrame, facts: DataFrame) -> DataF
     )
 
 
-def quarantine_rows(bound: DataFrame, status: DataFrame) -> DataFrame:
+def quarantine_rows(keyed: DataFrame, status: DataFrame) -> DataFrame:
     """Data rows of loaded files that became no fact, with the first reason they were dropped."""
     loaded = status.where(F.col("status") == "loaded").select("load_id", "source_file")
-    rows = bound.join(loaded, ["load_id", "source_file"], "left_semi")
-    no = F.coalesce(truncate_number("no_text"), F.lit(0))
-    key = F.when(F.col("student_name").isNull(), F.lit(None).cast("string")).when(
-        no > 0, no.cast("string")).otherwise(normalize_name("student_name"))
-    rows = rows.withColumn("student_key", key)
-    first = F.row_number().over(_per_key().orderBy("row_no"))
-    rows = rows.withColumn("_pos", F.when(F.col("student_key").isNotNull(), first))
+    rows = keyed.join(loaded, ["load_id", "source_file"], "left_semi")
     reason = (
         F.when(F.col("student_name").isNull(), F.lit("nameless"))
-        .when(F.col("_pos") > 1, F.lit("duplicate_key"))
-        .when(F.size(scored_subjects()) == 0, F.lit("no_scores"))
+        .when(~F.col("first"), F.lit("duplicate_key"))
+        .when(F.size("_subjects") == 0, F.lit("no_scores"))
         .when(~F.coalesce(F.col("class_label").contains("-"), F.lit(False)), F.lit("bad_class"))
     )
     return rows.select("load_id", "source_file", "row_no", "student_key", reason.alias("reason")).where(

@@ -63,8 +63,7 @@ def _load_grades(spark, data_dir):
 
 
 def _kept_rows(spark, data_dir):
-    bound = _table(spark, data_dir, "bound_rows")
-    return cleaning.with_first_flag(cleaning.with_student_keys(bound)).where(F.col("_pos") == 1)
+    return _table(spark, data_dir, "keyed_rows").where("first")
 
 
 # --- scans and load steps -------------------------------------------------
@@ -95,11 +94,13 @@ def coerce_student_no_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_student_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.resolve_student_keys(_table(spark, data_dir, "bound_rows"))
+    keyed = _table(spark, data_dir, "keyed_rows").where(F.col("student_name").isNotNull())
+    return keyed.select("load_id", "source_file", "row_no", "student_no", "name_norm", "student_key")
 
 
 def dedup_first_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.dedup_first_rows(cleaning.resolve_student_keys(_table(spark, data_dir, "bound_rows")))
+    kept = _kept_rows(spark, data_dir)
+    return kept.select("load_id", "source_file", "student_key", "row_no", "dropped")
 
 
 def long_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
 from examlens.sources.tables import read_table
 
-STORE_TABLES = ("uploads", "exams", "sheet_rows", "file_checks", "facts", "file_flags", "facts_strict", "status",
-                "quarantine")
+STORE_TABLES = ("uploads", "exams", "sheet_rows", "file_checks", "keyed_rows", "facts", "file_flags", "facts_strict",
+                "status", "quarantine")
 
 
 def spread_files(spark: SparkSession, sheet_files: DataFrame) -> DataFrame:
@@ -89,22 +89,24 @@ def stage_files(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame,
 
 
 def derive_tables(spark: SparkSession, store: LoadStore) -> None:
-    """Stage 2: fact tables, status and quarantine from the staged rows.
+    """Stage 2: keyed rows, fact tables, status and quarantine from the staged rows.
 
-    The lenient row plan is cheap to recompute from the staged Parquet rows, so
-    it is planned twice (facts, file flags) rather than cached.
+    ``keyed_rows`` holds the lenient per-file verdicts of every data row (one
+    shuffle by file); the fact table, the file flags, the quarantine and the
+    key-level queries all read it instead of repeating the windows.
     """
     bound = store.read(spark, "bound_rows")
     files = store.read(spark, "file_checks")
-    write_partitioned(cleaning.lenient_facts(cleaning.lenient_rows(bound)), store.path("facts"),
-                      ["load_id", "exam_seq"])
-    cleaning.file_flags(cleaning.lenient_rows(bound)).write.mode("overwrite").parquet(store.path("file_flags"))
+    cleaning.keyed_rows(bound).write.mode("overwrite").parquet(store.path("keyed_rows"))
+    keyed = store.read(spark, "keyed_rows")
+    write_partitioned(cleaning.lenient_facts(keyed.where("first")), store.path("facts"), ["load_id", "exam_seq"])
+    cleaning.file_flags(keyed).write.mode("overwrite").parquet(store.path("file_flags"))
     flags = store.read(spark, "file_flags")
     facts = store.read(spark, "facts")
     write_partitioned(cleaning.strict_facts(bound, flags), store.path("facts_strict"), ["load_id", "exam_seq"])
     cleaning.ingest_status(files, flags, facts).write.mode("overwrite").parquet(store.path("status"))
     status = store.read(spark, "status")
-    cleaning.quarantine_rows(bound, status).write.mode("overwrite").parquet(store.path("quarantine"))
+    cleaning.quarantine_rows(keyed, status).write.mode("overwrite").parquet(store.path("quarantine"))
 
 
 def run_load(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, store: LoadStore) -> LoadStore:

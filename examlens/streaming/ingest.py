@@ -78,9 +78,9 @@ def load_tables(uploads: DataFrame, sheet_files: DataFrame) -> tuple[DataFrame,
     rows = cleaning.sheet_rows(cleaning.attach_grids(listed, scan_grids(wanted.select("path", "content"))))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     files, bound = cleaning.file_checks(rows), cleaning.bound_rows(rows)
-    lenient = cleaning.lenient_rows(bound)
-    facts = cleaning.lenient_facts(lenient)
-    status = cleaning.ingest_status(files, cleaning.file_flags(lenient), facts)
+    keyed = cleaning.keyed_rows(bound)
+    facts = cleaning.lenient_facts(keyed.where("first"))
+    status = cleaning.ingest_status(files, cleaning.file_flags(keyed), facts)
     return facts, status, rows
 
 
