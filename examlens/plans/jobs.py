@@ -314,8 +314,10 @@ def single_exam_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_exam_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exam_reports.multi_exam_report(stored_facts(spark, data_dir), _exams(spark, data_dir),
-                                          _catalog(spark, data_dir), batch_report_cards_job(spark, data_dir))
+    fp = _facts_pos(spark, data_dir)
+    exams, catalog = _exams(spark, data_dir), _catalog(spark, data_dir)
+    cards = reports.batch_report_cards(fp, exams, catalog, reports.sorted_roster(fp))
+    return exam_reports.multi_exam_report(stored_facts(spark, data_dir), exams, catalog, cards)
 
 
 def strict_exam_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
