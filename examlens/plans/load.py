@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlens.operators import catalogs, cleaning
 from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
-from examlens.sources.tables import read_table
+from examlens.sources.tables import folder_key, read_table
 
 STORE_TABLES = ("uploads", "exams", "sheet_rows", "file_checks", "keyed_rows", "facts", "file_flags", "facts_strict",
                 "status", "quarantine")
@@ -131,7 +131,7 @@ def store_for(spark: SparkSession, data_dir: str) -> LoadStore:
     """
     tune_session(spark)
     app = spark.sparkContext.applicationId
-    key = (app, os.path.abspath(data_dir))
+    key = (app, folder_key(data_dir))
     if key not in _BUILT:
         digest = hashlib.sha1(key[1].encode()).hexdigest()[:12]
         store = LoadStore(job_dir(spark, app, f"load-{digest}"))

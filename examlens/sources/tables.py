@@ -15,3 +15,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def folder_key(data_dir: str) -> str:
+    """A stable key for an input folder: local paths made absolute, URIs kept as given."""
+    return data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)

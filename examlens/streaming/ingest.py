@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from examlens.operators import cleaning, summaries
 from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
-from examlens.sources.tables import read_table, table_path
+from examlens.sources.tables import folder_key, read_table, table_path
 
 UPLOAD_COLUMNS = ["upload_id", "load_id", "school_id", "grade", "file_pos", "source_file", "exam_label",
                   "loaded_at", "replaces_load_id"]
@@ -56,16 +56,6 @@ class MaintainedStore:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def exists(self, table: str) -> bool:
-        return os.path.exists(self.path(table).replace("file:", ""))
-
-
-def _read(spark: SparkSession, store: MaintainedStore, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(store.path(table))
-    except Exception:
-        return None
-
 
 def load_tables(uploads: DataFrame, sheet_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(facts, status, sheet_rows) of the loads listed in `uploads`.
@@ -161,7 +151,7 @@ def run_stream(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame,
 
 
 def _stores(spark: SparkSession, data_dir: str, kind: str) -> tuple[MaintainedStore, str]:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(folder_key(data_dir).encode()).hexdigest()[:12]
     root = job_dir(spark, spark.sparkContext.applicationId, f"{kind}-{digest}")
     return MaintainedStore(os.path.join(root, "store")), os.path.join(root, "checkpoint")
 
@@ -171,7 +161,7 @@ _DONE: dict[tuple[str, str], MaintainedStore] = {}
 
 def replace_superseded_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every load of `data_dir` into a maintained store; return the current facts."""
-    key = ("batch", os.path.abspath(data_dir))
+    key = ("batch", spark.sparkContext.applicationId, folder_key(data_dir))
     if key not in _DONE:
         store, _ = _stores(spark, data_dir, "upsert")
         apply_uploads(spark, read_table(spark, data_dir, "uploads"), 0, read_table(spark, data_dir, "sheet_files"),
@@ -181,7 +171,7 @@ def replace_superseded_loads_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _streamed(spark: SparkSession, data_dir: str) -> MaintainedStore:
-    key = ("stream", os.path.abspath(data_dir))
+    key = ("stream", spark.sparkContext.applicationId, folder_key(data_dir))
     if key not in _DONE:
         tune_session(spark)
         store, checkpoint = _stores(spark, data_dir, "stream")
