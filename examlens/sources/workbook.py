@@ -36,10 +36,17 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Concatenated text of an <si> or <is> node, plain or rich."""
+    """Text of an <si> or <is> node: its own <t>, or the <t> of each rich-text run.
+
+    Phonetic runs (<rPh>) are reading aids, not cell text, and are skipped.
+    """
     parts = []
-    for t in node.iter(f"{_MAIN}t"):
-        parts.append(t.text or "")
+    for child in node:
+        if child.tag == f"{_MAIN}t":
+            parts.append(child.text or "")
+        elif child.tag == f"{_MAIN}r":
+            t = child.find(f"{_MAIN}t")
+            parts.append("" if t is None else (t.text or ""))
     return "".join(parts)
 
 

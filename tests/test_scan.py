@@ -136,3 +136,18 @@ def test_workbook_reader_agrees_with_regex_reading(odd_dir):
         got = {(i, j): v for i, row in enumerate(rows) for j, v in enumerate(row) if v not in (None, "")}
         want = {k: v for k, v in regex_sheet(r["content"]).items() if v != ""}
         assert got == want, r["path"]
+
+
+def test_rich_and_phonetic_strings():
+    import zipfile
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    sst = (f'<sst {ns}><si><r><t>Ali </t></r><r><t>Kaya</t></r></si>'
+           f'<si><t>Ece</t><rPh sb="0" eb="1"><t>e</t></rPh></si></sst>')
+    sheet = (f'<worksheet {ns}><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
+             f'</row></sheetData></worksheet>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns}><sheets><sheet name="S" sheetId="1"/></sheets></workbook>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", sst)
+    assert read_first_sheet(buf.getvalue()) == [["Ali Kaya", "Ece"]]
