@@ -235,37 +235,43 @@ def _two_hyphens(c: Column) -> Column:
     return F.coalesce(c.rlike("-.*-"), F.lit(False))
 
 
-def keyed_rows(bound: DataFrame) -> DataFrame:
-    """Every bound row with its key and the per-file verdicts of the lenient profile.
+def keyed_rows(rows: DataFrame) -> DataFrame:
+    """Sheet rows with their keys and the per-file verdicts of the lenient profile.
 
     Adds `student_no`, `name_norm` and `student_key` (null for nameless rows),
     `first` (the file's first row of its key), `dropped` (other rows of that key
     in the file), `_subjects` (subjects with a numeric measure) and
     `bad_class_file`: true when any first row with a score has two hyphens in
-    its class, which rejects the whole file.  Rows are shuffled once, by file;
-    both windows reuse that partitioning, and a file's size is bounded.
+    its class, which rejects the whole file.
+
+    Every window is partitioned by file alone; per-key facts come from the order
+    inside the file (the previous row's key, the count of rows sharing the key).
+    So all windows need one clustering by file, which the join that brought
+    the file's rows together usually provides already, and a file's size is
+    bounded.
     """
-    by_file = bound.repartition("load_id", "source_file")
     named = F.col("student_name").isNotNull()
     no = F.coalesce(truncate_number("no_text"), F.lit(0))
     norm = F.when(named, normalize_name("student_name"))
     key = F.when(named, F.when(no > 0, no.cast("string")).otherwise(norm))
-    rows = by_file.select("*", no.alias("student_no"), norm.alias("name_norm"), key.alias("student_key"))
-    per_key = _per_key()
+    rows = rows.select("*", no.alias("student_no"), norm.alias("name_norm"), key.alias("student_key"))
+    per_file = Window.partitionBy("load_id", "source_file")
+    in_key_order = per_file.orderBy("student_key", "row_no")
+    same_key = per_file.orderBy("student_key").rangeBetween(Window.currentRow, Window.currentRow)
+    previous_key = F.lag("student_key").over(in_key_order)
     rows = rows.select(
         "*",
-        (named & (F.row_number().over(per_key.orderBy("row_no")) == 1)).alias("first"),
-        F.when(named, F.count(F.lit(1)).over(per_key) - 1).alias("dropped"),
+        (named & ~previous_key.eqNullSafe(F.col("student_key"))).alias("first"),
+        F.when(named, F.count(F.lit(1)).over(same_key) - 1).alias("dropped"),
         scored_subjects().alias("_subjects"),
     )
     reaching = F.col("first") & (F.size("_subjects") > 0)
-    flag = F.max(reaching & _two_hyphens(F.col("class_label"))).over(Window.partitionBy("load_id", "source_file"))
-    return rows.withColumn("bad_class_file", flag)
+    return rows.withColumn("bad_class_file", F.max(reaching & _two_hyphens(F.col("class_label"))).over(per_file))
 
 
 def lenient_rows(bound: DataFrame) -> DataFrame:
     """Kept rows of the lenient profile (first row per key) with their scored subjects."""
-    return keyed_rows(bound).where("first")
+    return keyed_rows(bound.repartition("load_id", "source_file")).where("first")
 
 
 def lenient_facts(rows: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def _load_grades(spark, data_dir):
 
 
 def _kept_rows(spark, data_dir):
-    return _table(spark, data_dir, "keyed_rows").where("first")
+    return _table(spark, data_dir, "data_rows").where("first")
 
 
 # --- scans and load steps -------------------------------------------------
@@ -94,7 +94,7 @@ def coerce_student_no_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_student_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    keyed = _table(spark, data_dir, "keyed_rows").where(F.col("student_name").isNotNull())
+    keyed = _table(spark, data_dir, "data_rows").where(F.col("student_name").isNotNull())
     return keyed.select("load_id", "source_file", "row_no", "student_no", "name_norm", "student_key")
 
 

@@ -1,10 +1,10 @@
 """The load job: listed files -> scanned sheets -> bound rows -> fact tables.
 
-Stage 1 decodes every stored file once and writes the flat ``sheet_rows``
+Stage 1 decodes every stored file once and writes the flat ``keyed_rows``
 staging table into the shared work folder: a verdict row per listed file and
-its data rows with cells named by the grade layout.  The verdict rows are also
-written as the small ``file_checks`` table; the data rows are read as
-``bound_rows``.  Writing them cuts the lineage back to the raw bytes, so a
+its data rows with cells named by the grade layout, student keys and the
+per-file lenient verdicts.  The verdict rows are also written as the small
+``file_checks`` table; the data rows are read as ``bound_rows``.  Writing them cuts the lineage back to the raw bytes, so a
 lost executor re-reads a staged table instead of re-decoding files.
 
 Stage 2 derives, from ``bound_rows``, the lenient and strict fact tables
@@ -20,14 +20,15 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from examlens.operators import catalogs, cleaning
 from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
 from examlens.sources.tables import folder_key, read_table
 
-STORE_TABLES = ("uploads", "exams", "sheet_rows", "file_checks", "keyed_rows", "facts", "file_flags", "facts_strict",
-                "status", "quarantine")
+STORE_TABLES = ("uploads", "exams", "keyed_rows", "file_checks", "facts", "file_flags", "facts_strict", "status",
+                "quarantine")
 
 
 def spread_files(spark: SparkSession, sheet_files: DataFrame) -> DataFrame:
@@ -56,12 +57,15 @@ class LoadStore:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The stored table; its file listing is done once per store and reused.
 
-        ``bound_rows`` is the data-row half of ``sheet_rows``.
+        ``data_rows`` are the data rows of ``keyed_rows`` and ``bound_rows`` their
+        cells named by the grade layout.
         """
         key = (id(spark), table)
         if key not in self._frames:
-            if table == "bound_rows":
-                self._frames[key] = cleaning.bound_rows(self.read(spark, "sheet_rows"))
+            if table == "data_rows":
+                self._frames[key] = self.read(spark, "keyed_rows").where(~F.col("is_file"))
+            elif table == "bound_rows":
+                self._frames[key] = cleaning.bound_rows(self.read(spark, "keyed_rows"))
             else:
                 self._frames[key] = spark.read.parquet(self.path(table))
         return self._frames[key]
@@ -72,37 +76,31 @@ class LoadStore:
 
 
 def stage_files(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, store: LoadStore) -> None:
-    """Stage 1: decode every listed file once and write the flat ``sheet_rows`` table.
+    """Stage 1: decode every listed file once and write the flat ``keyed_rows`` table.
 
-    It holds one verdict row per listed file and the bound data rows of every
-    file that can be bound.  The verdict rows are also written on their own as
-    ``file_checks``; ``bound_rows`` is read from it with column pruning.
+    It holds one verdict row per listed file and every data row of a file that
+    can be bound, with its key and the per-file lenient verdicts.  The join that
+    brings a file's rows together already clusters them by file, so the
+    per-file windows add no second shuffle.  The verdict rows are also written
+    on their own as the small ``file_checks`` table.
     """
     listed = cleaning.listed_files(uploads)
     grids = scan_grids(spread_files(spark, sheet_files.select("path", "content")))
-    rows = cleaning.sheet_rows(cleaning.attach_grids(listed, grids))
-    rows.write.mode("overwrite").parquet(store.path("sheet_rows"))
-    # The file verdicts are read by many jobs; a small table of their own spares
-    # those jobs a pass over every staged row.
-    files = cleaning.file_checks(store.read(spark, "sheet_rows"))
+    rows = cleaning.keyed_rows(cleaning.sheet_rows(cleaning.attach_grids(listed, grids)))
+    rows.write.mode("overwrite").parquet(store.path("keyed_rows"))
+    files = cleaning.file_checks(store.read(spark, "keyed_rows"))
     files.write.mode("overwrite").parquet(store.path("file_checks"))
 
 
 def derive_tables(spark: SparkSession, store: LoadStore) -> None:
-    """Stage 2: keyed rows, fact tables, status and quarantine from the staged rows.
-
-    ``keyed_rows`` holds the lenient per-file verdicts of every data row (one
-    shuffle by file); the fact table, the file flags, the quarantine and the
-    key-level queries all read it instead of repeating the windows.
-    """
-    bound = store.read(spark, "bound_rows")
+    """Stage 2: fact tables, status and quarantine from the staged keyed rows."""
+    keyed = store.read(spark, "data_rows")
     files = store.read(spark, "file_checks")
-    cleaning.keyed_rows(bound).write.mode("overwrite").parquet(store.path("keyed_rows"))
-    keyed = store.read(spark, "keyed_rows")
     write_partitioned(cleaning.lenient_facts(keyed.where("first")), store.path("facts"), ["load_id", "exam_seq"])
     cleaning.file_flags(keyed).write.mode("overwrite").parquet(store.path("file_flags"))
     flags = store.read(spark, "file_flags")
     facts = store.read(spark, "facts")
+    bound = store.read(spark, "bound_rows")
     write_partitioned(cleaning.strict_facts(bound, flags), store.path("facts_strict"), ["load_id", "exam_seq"])
     cleaning.ingest_status(files, flags, facts).write.mode("overwrite").parquet(store.path("status"))
     status = store.read(spark, "status")

@@ -66,9 +66,8 @@ def load_tables(uploads: DataFrame, sheet_files: DataFrame) -> tuple[DataFrame,
     listed = cleaning.listed_files(uploads)
     wanted = sheet_files.join(listed.select(F.col("source_file").alias("path")).distinct(), "path", "left_semi")
     rows = cleaning.sheet_rows(cleaning.attach_grids(listed, scan_grids(wanted.select("path", "content"))))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    files, bound = cleaning.file_checks(rows), cleaning.bound_rows(rows)
-    keyed = cleaning.keyed_rows(bound)
+    rows = cleaning.keyed_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    files, keyed = cleaning.file_checks(rows), rows.where(~F.col("is_file"))
     facts = cleaning.lenient_facts(keyed.where("first"))
     status = cleaning.ingest_status(files, cleaning.file_flags(keyed), facts)
     return facts, status, rows
