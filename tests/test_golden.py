@@ -130,3 +130,16 @@ def test_composable_selections(spark, gold):
     card = reports.student_report_card(fp, exams, jobs.subject_catalog_job(spark, gold), roster, 1, "Naz Ak (No: 107)")
     assert {(r.subject, r.exam_seq, r.correct) for r in card.collect()} == {
         ("TÜRKÇE", 1, 9), ("TÜRKÇE", 2, 0), ("TOPLAM", 1, 9), ("TOPLAM", 2, 0)}
+
+
+def test_headings_and_print_order(spark, gold):
+    cards = jobs.batch_report_cards_job(spark, gold)
+    headings = {r.student_key: (r.roster_pos, r.heading) for r in cards.collect()}
+    assert headings["101"] == (3, "Ali KAYA (B - No: 101)")
+    assert headings["CAN ÖZ"] == (4, "Can Öz (B - No: Yok)")
+    order = jobs.sorted_roster_job(spark, gold).where("scope_section IS NULL").orderBy("roster_pos")
+    assert [r.student_name for r in order.collect()] == [
+        "Ayşe Demir", "Ömer Er", "Ali KAYA", "Can Öz", "Ece Tan", "Naz Ak"]
+    section_a = jobs.sorted_roster_job(spark, gold).where("scope_section = 'A'").orderBy("roster_pos")
+    assert [(r.student_key, r.student_name, r.roster_pos, r.students) for r in section_a.collect()] == [
+        ("101", "Ali Kaya", 1, 3), ("102", "Ayşe Demir", 2, 3), ("108", "Ömer Er", 3, 3)]
