@@ -38,8 +38,12 @@ def spread_files(spark: SparkSession, sheet_files: DataFrame) -> DataFrame:
     splits and is left alone; a table read as fewer splits than the default
     parallelism is redistributed by path so every core decodes some files.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if sheet_files.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = sheet_files.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the input as read
+        return sheet_files
+    if splits >= cores:
         return sheet_files
     return sheet_files.repartition(cores, "path")
 
