@@ -4,6 +4,7 @@ A *maintained store* holds four tables under one root folder:
 
 ``seen_uploads``  every upload row received, partitioned by the batch that
                   brought it (rewritten whole when a batch is replayed);
+``staging``       each batch's decoded sheet rows, by batch;
 ``facts``         lenient facts, partitioned by load and exam;
 ``status``        one status row per listed file, partitioned by load;
 ``trend``         section trend rows, partitioned by load.
@@ -34,7 +35,6 @@ import hashlib
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,20 +57,23 @@ class MaintainedStore:
         return os.path.join(self.root, table)
 
 
-def load_tables(uploads: DataFrame, sheet_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(facts, status, sheet_rows) of the loads listed in `uploads`.
+def load_tables(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame,
+                staging: str) -> tuple[DataFrame, DataFrame]:
+    """(facts, status) of the loads listed in `uploads`.
 
-    The decoded sheet rows are persisted so facts and status decode each file
-    once; the caller unpersists the returned `sheet_rows` after writing.
+    The files are decoded once and their keyed rows staged as Parquet at
+    `staging`, which both outputs read; the staged copy also cuts the lineage
+    back to the raw bytes.
     """
     listed = cleaning.listed_files(uploads)
     wanted = sheet_files.join(listed.select(F.col("source_file").alias("path")).distinct(), "path", "left_semi")
     rows = cleaning.sheet_rows(cleaning.attach_grids(listed, scan_grids(wanted.select("path", "content"))))
-    rows = cleaning.keyed_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaning.keyed_rows(rows).write.mode("overwrite").parquet(staging)
+    rows = spark.read.parquet(staging)
     files, keyed = cleaning.file_checks(rows), rows.where(~F.col("is_file"))
     facts = cleaning.lenient_facts(keyed.where("first"))
     status = cleaning.ingest_status(files, cleaning.file_flags(keyed), facts)
-    return facts, status, rows
+    return facts, status
 
 
 def superseded_loads(seen: DataFrame) -> DataFrame:
@@ -89,17 +92,13 @@ def apply_uploads(spark: SparkSession, batch: DataFrame, batch_id: int, sheet_fi
     seen = spark.read.parquet(store.path("seen_uploads")).select(*UPLOAD_COLUMNS)
     touched = batch.select("load_id").distinct()
     rows = seen.join(touched, "load_id", "left_semi")
-    facts, status, decoded = load_tables(rows, sheet_files)
-    try:
-        write_partitioned(status, store.path("status"), ["load_id"], replace_only_written=True)
-        # Facts and trend are kept only for loads not known to be superseded.
-        live = facts.join(superseded_loads(seen), "load_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        write_partitioned(live, store.path("facts"), ["load_id", "exam_seq"], replace_only_written=True)
-        write_partitioned(summaries.section_trend(live), store.path("trend"), ["load_id"],
-                          replace_only_written=True)
-        live.unpersist()
-    finally:
-        decoded.unpersist()
+    facts, status = load_tables(spark, rows, sheet_files, store.path(f"staging/batch_id={int(batch_id)}"))
+    write_partitioned(status, store.path("status"), ["load_id"], replace_only_written=True)
+    # Facts and trend are kept only for loads not known to be superseded.
+    live = facts.join(superseded_loads(seen), "load_id", "left_anti")
+    write_partitioned(live, store.path("facts"), ["load_id", "exam_seq"], replace_only_written=True)
+    trend = summaries.section_trend(spark.read.parquet(store.path("facts")).join(touched, "load_id", "left_semi"))
+    write_partitioned(trend, store.path("trend"), ["load_id"], replace_only_written=True)
 
 
 def _current(spark: SparkSession, store: MaintainedStore, table: str, columns: list[str]) -> DataFrame:
