@@ -2,8 +2,9 @@
 
 A *maintained store* holds four tables under one root folder:
 
-``seen_uploads``  every upload row received, partitioned by the batch that
-                  brought it (rewritten whole when a batch is replayed);
+``seen_uploads``  every upload row received, partitioned by load and by the
+                  batch that brought it (a replayed batch rewrites its folders);
+``replaced``      load ids named as replaced, one folder per batch;
 ``staging``       each batch's decoded sheet rows, by batch;
 ``facts``         lenient facts, partitioned by load and exam;
 ``status``        one status row per listed file, partitioned by load;
@@ -17,8 +18,8 @@ nothing beyond the loads concerned, and applying the same rows twice leaves
 the store unchanged.
 
 A corrected re-load supersedes an earlier load.  Superseded loads are
-retracted by tombstone: the set of replaced load ids is derived from the
-seen uploads, readers (:func:`current_facts`, :func:`current_trend`) drop
+retracted by tombstone: the replaced load ids are kept per batch in
+``replaced``, readers (:func:`current_facts`, :func:`current_trend`) drop
 those loads, and no new partition is written for a load once it is known to
 be superseded.  The order in which loads or their rows arrive does not
 matter.
@@ -85,26 +86,37 @@ def superseded_loads(seen: DataFrame) -> DataFrame:
 
 def apply_uploads(spark: SparkSession, batch: DataFrame, batch_id: int, sheet_files: DataFrame,
                   store: MaintainedStore) -> None:
-    """Merge one batch of upload rows into the store; idempotent for a given batch id."""
+    """Merge one batch of upload rows into the store; idempotent for a given batch id.
+
+    Seen upload rows are partitioned by load and batch, so reading the rows of
+    the touched loads prunes to their folders; replaced load ids are kept in a
+    small table of their own, one folder per batch.
+    """
     tune_session(spark)
     batch = batch.select(*UPLOAD_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)))
-    write_partitioned(batch, store.path("seen_uploads"), ["batch_id"], replace_only_written=True)
-    seen = spark.read.parquet(store.path("seen_uploads")).select(*UPLOAD_COLUMNS)
+    write_partitioned(batch, store.path("seen_uploads"), ["load_id", "batch_id"], replace_only_written=True)
+    replaced = superseded_loads(batch)
+    replaced.write.mode("overwrite").parquet(store.path(f"replaced/batch_id={int(batch_id)}"))
     touched = batch.select("load_id").distinct()
+    seen = spark.read.parquet(store.path("seen_uploads")).select(*UPLOAD_COLUMNS)
     rows = seen.join(touched, "load_id", "left_semi")
     facts, status = load_tables(spark, rows, sheet_files, store.path(f"staging/batch_id={int(batch_id)}"))
     write_partitioned(status, store.path("status"), ["load_id"], replace_only_written=True)
     # Facts and trend are kept only for loads not known to be superseded.
-    live = facts.join(superseded_loads(seen), "load_id", "left_anti")
+    live = facts.join(replaced_loads(spark, store), "load_id", "left_anti")
     write_partitioned(live, store.path("facts"), ["load_id", "exam_seq"], replace_only_written=True)
     trend = summaries.section_trend(spark.read.parquet(store.path("facts")).join(touched, "load_id", "left_semi"))
     write_partitioned(trend, store.path("trend"), ["load_id"], replace_only_written=True)
 
 
+def replaced_loads(spark: SparkSession, store: MaintainedStore) -> DataFrame:
+    """Every load id some applied upload row names as replaced."""
+    return spark.read.parquet(store.path("replaced")).select("load_id").distinct()
+
+
 def _current(spark: SparkSession, store: MaintainedStore, table: str, columns: list[str]) -> DataFrame:
     df = spark.read.parquet(store.path(table))
-    seen = spark.read.parquet(store.path("seen_uploads"))
-    df = df.join(superseded_loads(seen), "load_id", "left_anti")
+    df = df.join(replaced_loads(spark, store), "load_id", "left_anti")
     types = {"load_id": "bigint", "exam_seq": "int"}
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
 
