@@ -73,12 +73,14 @@ class ChunkEncoder:
                 seen.clear()
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         plain = {}
-        for chunk in set().union(*split) - self.chunks.keys():
+        for chunk in set().union(*split):
+            if chunk in self.chunks:
+                continue
             if match := PLAIN_CHUNK.fullmatch(chunk):
                 plain[chunk] = (match[1].lower(), match[2])
             else:
                 self.chunks[chunk] = self._ids(chunk).tobytes() if chunk else b""
-        self._learn_words(list({part for parts in plain.values() for part in parts if part} - self.words.keys()))
+        self._learn_words(list({part for parts in plain.values() for part in parts if part and part not in self.words}))
         words = self.words
         self.chunks.update((chunk, words[word] + words[mark] if mark else words[word]) for chunk, (word, mark) in plain.items())
         return [b"".join(map(self.chunks.__getitem__, own)) for own in split]
