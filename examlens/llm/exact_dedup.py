@@ -20,7 +20,7 @@ from examlens.session import tune_session
 from examlens.sources.tables import read_table
 
 KEYS_PER_SHARD = 500
-BUCKETS = 128
+BUCKETS = 256
 PILOTS = 1 << 16
 
 
@@ -78,7 +78,7 @@ def build_index(repeated: DataFrame) -> tuple[DataFrame, int]:
     `repeated` has (sha, keep_id, group_size), a row per digest.
     """
     repeated = stage(repeated, "repeated")
-    shards = max(1, repeated.count() // KEYS_PER_SHARD)
+    shards = repeated.count() // KEYS_PER_SHARD + 1
     schema = "shard long, bucket long, pilot long, width long, slot long, sha string, keep_id long, group_size long"
     return stage(_addressed(repeated, shards).groupBy("shard").applyInPandas(place_shard, schema), "index"), shards
 
