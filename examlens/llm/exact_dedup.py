@@ -22,6 +22,7 @@ from examlens.sources.tables import read_table
 KEYS_PER_SHARD = 500
 BUCKETS = 256
 PILOTS = 1 << 16
+PRIME = (1 << 31) - 1
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -35,18 +36,18 @@ def _part(first: int) -> F.Column:
 
 
 def _addressed(digests: DataFrame, shards: int) -> DataFrame:
-    """Add the numbers that place a digest: its shard, its bucket and the three parts of its slot."""
+    """Add the numbers that place a digest: its shard, its bucket and the two parts of its slot."""
     return digests.select(
         "*",
         F.pmod(_part(1) * (1 << 28) + _part(8), F.lit(shards)).alias("shard"),
         F.pmod(_part(15), F.lit(BUCKETS)).alias("bucket"),
-        _part(22).alias("x"), _part(29).alias("y"), _part(36).alias("z"),
+        _part(22).alias("x"), _part(29).alias("y"),
     )
 
 
-def _slots(x: np.ndarray, y: np.ndarray, z: np.ndarray, pilot, width: int) -> np.ndarray:
+def _slots(x: np.ndarray, y: np.ndarray, pilot, width: int) -> np.ndarray:
     """The slots of keys under a pilot; :func:`find_repeats` states the same sum in SQL."""
-    return ((x + pilot * y + pilot * pilot * z) >> 7) % width
+    return (x + pilot * y) % PRIME % width
 
 
 def place_shard(keys: pd.DataFrame) -> pd.DataFrame:
@@ -55,19 +56,19 @@ def place_shard(keys: pd.DataFrame) -> pd.DataFrame:
     taken = np.zeros(width, bool)
     pilots = np.arange(PILOTS, dtype=np.int64)
     slot, pilot = np.zeros(width, np.int64), np.zeros(width, np.int64)
-    x, y, z = (keys[c].to_numpy() for c in "xyz")
+    x, y = keys["x"].to_numpy(), keys["y"].to_numpy()
     buckets = keys.groupby("bucket").indices
     for rows in sorted(buckets.values(), key=len, reverse=True):
         for start in range(0, PILOTS, 2048):
             p = pilots[start : start + 2048, None]
-            to = np.sort(_slots(x[rows], y[rows], z[rows], p, width), axis=1)
+            to = np.sort(_slots(x[rows], y[rows], p, width), axis=1)
             free = ~taken[to].any(axis=1) & (to[:, 1:] != to[:, :-1]).all(axis=1)
             if free.any():
                 pilot[rows] = start + int(free.argmax())
                 break
         else:
             raise ValueError("no pilot places these digests; rebuild with fewer keys per shard")
-        slot[rows] = _slots(x[rows], y[rows], z[rows], pilot[rows], width)
+        slot[rows] = _slots(x[rows], y[rows], pilot[rows], width)
         taken[slot[rows]] = True
     return keys.assign(width=width, pilot=pilot, slot=slot)[["shard", "bucket", "pilot", "width", "slot", "sha", "keep_id", "group_size"]]
 
@@ -90,7 +91,7 @@ def find_repeats(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame
     found = (
         _addressed(digests, shards)
         .join(pilots, ["shard", "bucket"], "left")
-        .withColumn("slot", F.expr("shiftright(x + pilot * y + pilot * pilot * z, 7) % width"))
+        .withColumn("slot", F.expr(f"(x + pilot * y) % {PRIME} % width"))
         .join(slots, ["shard", "slot"], "left")
     )
     same = F.col("stored") == F.col("sha")
