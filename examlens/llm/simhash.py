@@ -122,7 +122,8 @@ def close_links(fps: DataFrame, distance: int = MAX_BITS) -> DataFrame:
         halves.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"), "met"
     )
     pairs = met.where((F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
-    crowded = halves.join(met.where("n > 2").select("key"), "key", "left_semi").select("fp").distinct()
+    # A plain merge join at every size: hot keys split, and no side has to fit into memory.
+    crowded = halves.join(met.where("n > 2").select("key").hint("merge"), "key", "left_semi").select("fp").distinct()
     stars = balls(crowded, distance).repartition("key").sortWithinPartitions("key", "fp").mapInArrow(_stars, "a long, b long")
     return pairs.unionByName(stars).distinct()
 
