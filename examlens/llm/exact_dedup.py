@@ -47,7 +47,7 @@ def _addressed(digests: DataFrame, shards: int) -> DataFrame:
 
 def _slots(x: np.ndarray, y: np.ndarray, pilot, width: int) -> np.ndarray:
     """The slots of keys under a pilot; :func:`find_repeats` states the same sum in SQL."""
-    return (x + pilot * y) % PRIME % width
+    return (x + pilot * (y + pilot)) % PRIME % width
 
 
 def place_shard(keys: pd.DataFrame) -> pd.DataFrame:
@@ -91,7 +91,7 @@ def find_repeats(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame
     found = (
         _addressed(digests, shards)
         .join(pilots, ["shard", "bucket"], "left")
-        .withColumn("slot", F.expr(f"(x + pilot * y) % {PRIME} % width"))
+        .withColumn("slot", F.expr(f"(x + pilot * (y + pilot)) % {PRIME} % width"))
         .join(slots, ["shard", "slot"], "left")
     )
     same = F.col("stored") == F.col("sha")
