@@ -23,6 +23,7 @@ KEYS_PER_SHARD = 500
 BUCKETS = 256
 PILOTS = 1 << 16
 PRIME = (1 << 31) - 1
+LEAST_STEP = 300_000_007
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def _addressed(digests: DataFrame, shards: int) -> DataFrame:
         "*",
         F.pmod(_part(1) * (1 << 28) + _part(8), F.lit(shards)).alias("shard"),
         F.pmod(_part(15), F.lit(BUCKETS)).alias("bucket"),
-        _part(22).alias("x"), _part(29).alias("y"),
+        # A step below the prime by no great factor, so that a few pilots already wrap around it.
+        _part(22).alias("x"), (_part(29) + LEAST_STEP).alias("y"),
     )
 
 
