@@ -23,7 +23,7 @@ KEYS_PER_SHARD = 500
 BUCKETS = 256
 PILOTS = 1 << 16
 PRIME = (1 << 31) - 1
-LEAST_STEP = 300_000_007
+FOLD = 65_521
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -42,14 +42,14 @@ def _addressed(digests: DataFrame, shards: int) -> DataFrame:
         "*",
         F.pmod(_part(1) * (1 << 28) + _part(8), F.lit(shards)).alias("shard"),
         F.pmod(_part(15), F.lit(BUCKETS)).alias("bucket"),
-        # A step below the prime by no great factor, so that a few pilots already wrap around it.
-        _part(22).alias("x"), (_part(29) + LEAST_STEP).alias("y"),
+        _part(22).alias("x"), (_part(29) + 1).alias("y"),
     )
 
 
 def _slots(x: np.ndarray, y: np.ndarray, pilot, width: int) -> np.ndarray:
     """The slots of keys under a pilot; :func:`find_repeats` states the same sum in SQL."""
-    return (x + pilot * (y + pilot)) % PRIME % width
+    mixed = (x + pilot * y) % PRIME
+    return mixed * (mixed % FOLD + 1) % PRIME % width
 
 
 def place_shard(keys: pd.DataFrame) -> pd.DataFrame:
@@ -93,7 +93,8 @@ def find_repeats(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame
     found = (
         _addressed(digests, shards)
         .join(pilots, ["shard", "bucket"], "left")
-        .withColumn("slot", F.expr(f"(x + pilot * (y + pilot)) % {PRIME} % width"))
+        .withColumn("mixed", F.expr(f"(x + pilot * y) % {PRIME}"))
+        .withColumn("slot", F.expr(f"mixed * (mixed % {FOLD} + 1) % {PRIME} % width"))
         .join(slots, ["shard", "slot"], "left")
     )
     same = F.col("stored") == F.col("sha")

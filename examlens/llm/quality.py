@@ -108,7 +108,7 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
     table = np.zeros(GRAMS, np.int64)
     rows = counts.toPandas()  # 2^20 rows at most
     table[rows["gram"]] = rows["n"]
-    bits = docs.sparkSession.sparkContext.broadcast(-np.log2(kneser_ney(table.reshape((SYMBOLS,) * ORDER))).ravel().astype(np.float32))
+    bits = docs.sparkSession.sparkContext.broadcast(-np.log2(np.maximum(kneser_ney(table.reshape((SYMBOLS,) * ORDER)), 1e-12)).ravel().astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

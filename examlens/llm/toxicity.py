@@ -32,7 +32,7 @@ LEXICON_WORDS = 1000
 LEAST_EVIDENCE, LEAST_CONTEXTS, LEAST_PRECISION = 30, 3, 0.9
 WINDOW_CHARS = 80
 THRESHOLD = 0.7
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 
 WORD = re.compile(r"[^\W\d_]+")
 OPENING, CLOSING = "\"“„«‹‘'", "\"”“»›’'"
