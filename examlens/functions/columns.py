@@ -44,7 +44,8 @@ def normalize_name(c: Column | str) -> Column:
     """
     c = _col(c)
     stripped = F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+", ""), r"(?U)\s+$", "")
-    return F.upper(stripped)
+    # In some languages a JVM upper-cases i to İ, so that letter goes first.
+    return F.upper(F.translate(stripped, "i", "I"))
 
 
 def split_class(c: Column | str) -> tuple[Column, Column]:

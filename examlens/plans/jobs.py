@@ -69,15 +69,15 @@ def _kept_rows(spark, data_dir):
 # --- scans and load steps -------------------------------------------------
 
 def scan_sheets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_sheets(read_table(spark, data_dir, "sheet_files"))
+    return scan_sheets(read_table(tune_session(spark), data_dir, "sheet_files"))
 
 
 def scan_csv_sheets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_csv_sheets(read_table(spark, data_dir, "sheet_files"))
+    return scan_csv_sheets(read_table(tune_session(spark), data_dir, "sheet_files"))
 
 
 def scan_xlsx_sheets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_xlsx_sheets(read_table(spark, data_dir, "sheet_files"))
+    return scan_xlsx_sheets(read_table(tune_session(spark), data_dir, "sheet_files"))
 
 
 def validate_sheet_width_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def quarantine_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exam_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _exams(spark, data_dir)
+    return catalogs.exam_catalog(read_table(spark, data_dir, "uploads").dropDuplicates(["upload_id"]))
 
 
 def load_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,29 +31,13 @@ STORE_TABLES = ("uploads", "exams", "keyed_rows", "file_checks", "facts", "file_
                 "quarantine")
 
 
-def spread_files(spark: SparkSession, sheet_files: DataFrame) -> DataFrame:
-    """Spread a small file table over the cluster's cores before decoding.
-
-    Decoding is CPU-bound per file.  A large table already arrives in many
-    splits and is left alone; a table read as fewer splits than the default
-    parallelism is redistributed by path so every core decodes some files.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = sheet_files.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect) keep the input as read
-        return sheet_files
-    if splits >= cores:
-        return sheet_files
-    return sheet_files.repartition(cores, "path")
-
-
 @dataclass
 class LoadStore:
     """Locations of the tables written by :func:`run_load`."""
 
     root: str
     _frames: dict = field(default_factory=dict, repr=False, compare=False)
+    _schemas: dict = field(default_factory=dict, repr=False, compare=False)
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -71,9 +55,15 @@ class LoadStore:
             elif table == "bound_rows":
                 self._frames[key] = cleaning.bound_rows(self.read(spark, "keyed_rows"))
             else:
-                self._frames[key] = spark.read.parquet(self.path(table))
+                reader = spark.read.schema(self._schemas[table]) if table in self._schemas else spark.read
+                self._frames[key] = reader.parquet(self.path(table))
         return self._frames[key]
 
+    def write_facts(self, facts: DataFrame, table: str) -> None:
+        """Write a fact table by load and exam; its schema is remembered, since a table without rows has no file to tell it."""
+        self._schemas[table] = facts.schema
+        write_partitioned(facts, self.path(table), ["load_id", "exam_seq"])
+
     def forget(self) -> None:
         """Drop remembered file listings (after the tables were rewritten)."""
         self._frames.clear()
@@ -89,7 +79,7 @@ def stage_files(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame,
     on their own as the small ``file_checks`` table.
     """
     listed = cleaning.listed_files(uploads)
-    grids = scan_grids(spread_files(spark, sheet_files.select("path", "content")))
+    grids = scan_grids(sheet_files)
     rows = cleaning.keyed_rows(cleaning.sheet_rows(cleaning.attach_grids(listed, grids)))
     rows.write.mode("overwrite").parquet(store.path("keyed_rows"))
     files = cleaning.file_checks(store.read(spark, "keyed_rows"))
@@ -100,12 +90,12 @@ def derive_tables(spark: SparkSession, store: LoadStore) -> None:
     """Stage 2: fact tables, status and quarantine from the staged keyed rows."""
     keyed = store.read(spark, "data_rows")
     files = store.read(spark, "file_checks")
-    write_partitioned(cleaning.lenient_facts(keyed.where("first")), store.path("facts"), ["load_id", "exam_seq"])
+    store.write_facts(cleaning.lenient_facts(keyed.where("first")), "facts")
     cleaning.file_flags(keyed).write.mode("overwrite").parquet(store.path("file_flags"))
     flags = store.read(spark, "file_flags")
     facts = store.read(spark, "facts")
     bound = store.read(spark, "bound_rows")
-    write_partitioned(cleaning.strict_facts(bound, flags), store.path("facts_strict"), ["load_id", "exam_seq"])
+    store.write_facts(cleaning.strict_facts(bound, flags), "facts_strict")
     cleaning.ingest_status(files, flags, facts).write.mode("overwrite").parquet(store.path("status"))
     status = store.read(spark, "status")
     cleaning.quarantine_rows(keyed, status).write.mode("overwrite").parquet(store.path("quarantine"))

@@ -30,12 +30,18 @@ from examlens.sources.workbook import ZIP_MAGIC, NotAWorkbook, read_first_sheet
 # Field texts read as missing, as spreadsheet exports write them.
 NULL_TOKENS = ["", "NA", "N/A", "NaN", "null", "NULL", "None", "#N/A"]
 
-# One physical record: quoted spans may hold commas and line breaks.
-RECORD_PATTERN = r'(?!\z)((?:"[^"]*+"|[^"\r\n]++)*+)(?:\r\n|\n|\r|\z)'
-
-# One field of a record, quoted or bare, matched after a leading comma so that
-# every match is non-empty (the record is prefixed with one comma).
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A field is quoted only if a quote is its first character; commas, line breaks and
+# doubled quotes may follow, and text after the closing quote still belongs to it.
+# A quote that is never closed runs to the end of the file.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED}(?:"[^,\r\n]*+|\z)|[^",\r\n][^,\r\n]*+|)'
+RECORD_PATTERN = rf'(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)'
+
+# One field of a record, matched after a leading comma so that every match is
+# non-empty (the record is prefixed with one comma).
+FIELD_PATTERN = rf',({_FIELD})'
+CLOSED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
+UNCLOSED_FIELD = rf'^{_QUOTED}\z'
 
 SCAN_COLUMNS = ["path", "row_no", "format", "width", "cells", "failed", "error"]
 
@@ -45,7 +51,6 @@ HEADER_ROW = 2
 _GRID = T.StructType(
     [
         T.StructField("opened", T.BooleanType()),
-        T.StructField("error", T.StringType()),
         T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
     ]
 )
@@ -81,42 +86,39 @@ def _undefined_class() -> str:
 @F.pandas_udf(_GRID)
 def _decode_workbooks(content: pd.Series) -> pd.DataFrame:
     """Decode each workbook's first sheet; null content (text files) passes as null."""
-    opened, errors, grids = [], [], []
+    opened, grids = [], []
     for blob in content:
         if blob is None:
             opened.append(None)
-            errors.append(None)
             grids.append(None)
             continue
         try:
             grids.append(read_first_sheet(bytes(blob)))
             opened.append(True)
-            errors.append(None)
-        except NotAWorkbook as exc:
+        except NotAWorkbook:
             grids.append(None)
             opened.append(False)
-            errors.append(str(exc)[:200])
-    return pd.DataFrame({"opened": opened, "error": errors, "rows": grids})
+    return pd.DataFrame({"opened": opened, "rows": grids})
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, CLOSED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, CLOSED_FIELD, 2))).otherwise(field)
+
+
+def _cut(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def _text_grid(content: Column) -> tuple[Column, Column]:
-    """(grid, undecodable) for comma-separated windows-1254 text, all JVM-side."""
+    """(grid, error) for comma-separated windows-1254 text, all JVM-side; error is null for a readable file."""
     latin = F.decode(content, "ISO-8859-1")
-    undecodable = latin.rlike(_undefined_class())
     text = F.translate(latin, _CP1254_FROM, _CP1254_TO)
     records = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
-    def fields(rec: Column) -> Column:
-        cut = F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_PATTERN), 1)
-        return F.when(rec == "", F.array().cast("array<string>")).otherwise(F.transform(cut, _unquote))
-
-    grid = F.transform(records, fields)
-    return grid, undecodable
+    last = F.try_element_at(_cut(F.try_element_at(records, F.lit(-1))), F.lit(-1))
+    error = F.when(latin.rlike(_undefined_class()), F.lit("bytes undefined in windows-1254")).when(last.rlike(UNCLOSED_FIELD), F.lit("a quote is never closed"))
+    grid = F.transform(records, lambda r: F.when(r == "", F.array().cast("array<string>")).otherwise(F.transform(_cut(r), _unquote)))
+    return grid, error
 
 
 def fit_cells(row: Column, width: Column) -> Column:
@@ -135,16 +137,15 @@ def scan_grids(sheet_files: DataFrame) -> DataFrame:
     is_zip = F.substring("content", 1, 4) == F.lit(ZIP_MAGIC)
     files = files.withColumn("_wb", _decode_workbooks(F.when(is_zip, F.col("content"))))
     opened = F.coalesce(F.col("_wb.opened"), F.lit(False))
-    text_grid, undecodable = _text_grid(F.col("content"))
-    grid = F.when(opened, F.col("_wb.rows")).when(~undecodable, text_grid)
-    fmt = F.when(opened, F.lit("workbook")).when(~undecodable, F.lit("text"))
+    text_grid, text_error = _text_grid(F.col("content"))
+    grid = F.when(opened, F.col("_wb.rows")).when(text_error.isNull(), text_grid)
+    fmt = F.when(opened, F.lit("workbook")).when(text_error.isNull(), F.lit("text"))
     out = files.select(
         "path",
         opened.alias("opened_workbook"),
         fmt.alias("_format"),
         grid.alias("_grid"),
-        F.when(undecodable & ~opened, F.lit("bytes undefined in windows-1254")).alias("_decode_error"),
-        F.col("_wb.error").alias("_wb_error"),
+        F.when(~opened, text_error).alias("_decode_error"),
     )
     short = F.coalesce(F.size("_grid"), F.lit(0)) < HEADER_ROW + 1
     failed = F.col("_grid").isNull() | short

@@ -97,14 +97,12 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text_of(si) for si in sst.iter(f"{_MAIN}si")]
-        root = ET.fromstring(z.read(sheet_path))
+        return _sheet_rows(ET.fromstring(z.read(sheet_path)), shared)
     except NotAWorkbook:
         raise
     except Exception as exc:  # corrupt zip, truncated member, bad XML
         raise NotAWorkbook(f"{type(exc).__name__}: {exc}") from exc
 
-    return _sheet_rows(root, shared)
-
 
 _V = f"{_MAIN}v"
 _IS = f"{_MAIN}is"
@@ -128,7 +126,7 @@ def _cell_value(c, kind: str, shared: list[str]) -> str | None:
         return raw
     if kind == "b":
         return "TRUE" if raw.strip() == "1" else "FALSE"
-    if raw.isdigit():
+    if raw.isascii() and raw.isdigit():
         return str(int(raw))
     return number_text(raw)
 
