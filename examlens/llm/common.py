@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,21 @@ from examlens.session import job_dir
 BLOCK_BYTES = 2 << 20
 
 
+_HELD: dict[Hashable, Any] = {}
+
+
+def worker_state(key: Hashable, make: Callable[[], Any] = object) -> Any:
+    """What a Python worker keeps from task to task, made on first use.
+
+    Workers outlive the stages they serve, so only one operator's state is kept:
+    asking for another frees it.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once to the shared work folder and read it back.
 

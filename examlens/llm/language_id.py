@@ -13,14 +13,13 @@ one letter at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examlens.llm.common import text_blocks
+from examlens.llm.common import text_blocks, worker_state
 from examlens.session import tune_session
 from examlens.sources.tables import read_table
 
@@ -132,10 +131,9 @@ class CrossParser:
         return total + 1
 
 
-@cache
 def parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     """The worker's parser for a set of samples."""
-    return CrossParser(samples)
+    return worker_state(("languages", samples), lambda: CrossParser(samples))
 
 
 def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:

@@ -13,7 +13,6 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examlens.llm.common import stage
+from examlens.llm.common import stage, worker_state
 from examlens.session import tune_session
 from examlens.sources.tables import read_table
 
@@ -86,10 +85,9 @@ class ChunkEncoder:
         return [b"".join(map(self.chunks.__getitem__, own)) for own in split]
 
 
-@cache
 def encoder(path: str) -> ChunkEncoder:
     """The worker's encoder for a vocabulary file."""
-    return ChunkEncoder(path)
+    return worker_state(("packing", path), lambda: ChunkEncoder(path))
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:

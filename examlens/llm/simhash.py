@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlens.llm.common import stage
+from examlens.llm.common import stage, worker_state
 from examlens.llm.components import connected_components
 from examlens.session import tune_session
 from examlens.sources.tables import read_table
@@ -52,6 +52,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """(doc_id, fp) for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_state("fingerprints")
         for batch in batches:
             fps = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fps, pa.int64())], ["doc_id", "fp"])

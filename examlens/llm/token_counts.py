@@ -13,13 +13,13 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from examlens.llm.common import worker_state
 from examlens.session import tune_session
 from examlens.sources.tables import read_table
 
@@ -131,10 +131,9 @@ class TokenCounter:
         return [specials + sum(map(self.seen.__getitem__, own)) for specials, own in parts]
 
 
-@cache
 def counter(path: str) -> TokenCounter:
     """The worker's counter for a vocabulary file."""
-    return TokenCounter(path)
+    return worker_state(("token counts", path), lambda: TokenCounter(path))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS) -> DataFrame:

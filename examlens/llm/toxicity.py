@@ -17,13 +17,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlens.llm.common import stage
+from examlens.llm.common import stage, worker_state
 from examlens.session import tune_session
 from examlens.sources.tables import read_table
 
@@ -157,14 +156,9 @@ class HitCounter:
         return min(counts["exact"], 3), min(counts["near"], 2), min(counts["quoted"], 1)
 
 
-@cache
-def _counter(words: tuple[str, ...]) -> HitCounter:
-    return HitCounter(list(words))
-
-
 def hit_counter(words: list[str]) -> HitCounter:
     """The worker's counter for a lexicon."""
-    return _counter(tuple(words))
+    return worker_state(("toxicity", *words), lambda: HitCounter(words))
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[str]:
