@@ -135,7 +135,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     don't.  Returns doc_id, perplexity, lowest, highest and kept.
     """
     trusted = trusted.select("doc_id").distinct()
-    scored = stage(perplexities(docs, count_grams(docs.join(trusted, "doc_id", "left_semi"))), "perplexities")
+    # The list of trusted documents grows with the corpus: a merge join at every size.
+    good = docs.join(trusted.hint("merge"), "doc_id", "left_semi")
+    scored = stage(perplexities(docs, count_grams(good)), "perplexities")
     known = scored.join(trusted, "doc_id", "left_semi")
     limits = [F.percentile_approx("perplexity", q, 10_000).alias(name) for q, name in ((LOWEST, "lowest"), (HIGHEST, "highest"))]
     by_language = known.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(*limits)
