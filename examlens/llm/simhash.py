@@ -35,17 +35,20 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """The 64-bit SimHash of a text's word shingles, as a signed number; 0 without words."""
-    words = (text or "").encode().translate(LOWER).split()
-    if not words:
+    joined = b" ".join((text or "").encode().translate(LOWER).split())
+    if not joined:
         return 0
-    joined = b" ".join(words)
     gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-    starts = [0, *(gaps + 1).tolist()]
-    ends = [*gaps.tolist(), len(joined)][shingle_words - 1 :] or [len(joined)]
+    starts = np.append(0, gaps + 1)
+    ends = np.append(gaps, len(joined))[min(shingle_words - 1, len(gaps)) :]
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[s:e], SEED) for s, e in zip(starts, ends)], np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int(np.packbits(bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes), bitorder="little").view(np.int64)[0])
+    ones = np.zeros(64, np.int64)
+    # Very long texts are hashed in blocks, which bounds the memory they take.
+    for first in range(0, len(ends), 10_000):
+        spans = zip(starts[first : first + 10_000].tolist(), ends[first : first + 10_000].tolist())
+        hashes = np.array([digest(joined[s:e], SEED) for s, e in spans], np.uint64)
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(ones * 2 > len(ends), bitorder="little").view(np.int64)[0])
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
