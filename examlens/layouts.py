@@ -56,11 +56,6 @@ def grade_width(grade: int) -> int:
     return len(grade_headers(grade))
 
 
-def all_subjects() -> list[str]:
-    """Every subject of any layout, slug order as bound (TOPLAM last)."""
-    return list(SUBJECT_SLUGS)
-
-
 def split_header(header: str) -> tuple[str, str]:
     """Split a measure header at its last space into (subject, measure)."""
     subject, _, measure = header.strip().rpartition(" ")

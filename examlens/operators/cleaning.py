@@ -31,12 +31,14 @@ from examlens.functions import (
 )
 from examlens.sources.sheets import fit_cells
 
-FACT_COLUMNS = [
-    "load_id", "school_id", "exam_seq", "exam_label", "source_file", "student_key", "student_no",
-    "student_name", "class_label", "grade", "section", "subject", "correct", "wrong", "net",
-]
+FACT_SCHEMA = ("load_id long, school_id long, exam_seq int, exam_label string, source_file string, "
+               "student_key string, student_no long, student_name string, class_label string, grade string, "
+               "section string, subject string, correct double, wrong double, net double")
+FACT_COLUMNS = [column.split()[0] for column in FACT_SCHEMA.split(", ")]
 
-STATUS_COLUMNS = ["load_id", "source_file", "exam_seq", "status", "width", "data_rows", "fact_rows"]
+STATUS_SCHEMA = ("load_id long, source_file string, exam_seq int, status string, width int, data_rows long, "
+                 "fact_rows long")
+STATUS_COLUMNS = [column.split()[0] for column in STATUS_SCHEMA.split(", ")]
 
 FIRST_DATA_ROW = 5
 
@@ -155,14 +157,6 @@ def bound_rows(rows: DataFrame, keep: tuple[str, ...] = ("school_id", "exam_labe
     )
 
 
-def bind_grade_layout(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Data rows (physical row 5 on) of files passing width and grade checks, named by position."""
-    return bound_rows(sheet_rows(files), keep)
-
-
-BOUND_KEYS = ["load_id", "source_file", "exam_seq", "row_no"]
-
-
 def coerce_student_no(bound: DataFrame) -> DataFrame:
     """Integer student number (0 when not a plain number) and the strict keep flag."""
     return bound.select(
@@ -172,33 +166,6 @@ def coerce_student_no(bound: DataFrame) -> DataFrame:
     )
 
 
-def with_student_keys(bound: DataFrame) -> DataFrame:
-    """Named rows with their cross-exam identity: the positive number, else the normalised name."""
-    no = F.coalesce(truncate_number("no_text"), F.lit(0))
-    named = bound.where(F.col("student_name").isNotNull())
-    named = named.withColumn("student_no", no).withColumn("name_norm", normalize_name("student_name"))
-    key = F.when(F.col("student_no") > 0, F.col("student_no").cast("string")).otherwise(F.col("name_norm"))
-    return named.withColumn("student_key", key)
-
-
-def resolve_student_keys(bound: DataFrame) -> DataFrame:
-    """The key of every named data row: number, normalised name and the key they give."""
-    return with_student_keys(bound).select(
-        "load_id", "source_file", "row_no", "student_no", "name_norm", "student_key"
-    )
-
-
-def _per_key():
-    return Window.partitionBy("load_id", "source_file", "student_key")
-
-
-def dedup_first_rows(keyed: DataFrame) -> DataFrame:
-    """One row per (load, file, key): the smallest row_no and how many later rows were dropped."""
-    return keyed.groupBy("load_id", "source_file", "student_key").agg(
-        F.min("row_no").alias("row_no"), (F.count(F.lit(1)) - 1).alias("dropped")
-    )
-
-
 def measure_structs(numeric: bool = True) -> Column:
     """Array of (subject, correct, wrong, net) for every subject of any layout."""
     items = []
@@ -269,13 +236,8 @@ def keyed_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bad_class_file", F.max(reaching & _two_hyphens(F.col("class_label"))).over(per_file))
 
 
-def lenient_rows(bound: DataFrame) -> DataFrame:
-    """Kept rows of the lenient profile (first row per key) with their scored subjects."""
-    return keyed_rows(bound.repartition("load_id", "source_file")).where("first")
-
-
 def lenient_facts(rows: DataFrame) -> DataFrame:
-    """The lenient fact table from :func:`lenient_rows` (bound with school_id and exam_label)."""
+    """The lenient fact table from the first rows of :func:`keyed_rows`."""
     good = rows.where(~F.col("bad_class_file") & F.col("class_label").contains("-"))
     grade, section = split_class(F.col("class_label"))
     facts = good.select(

@@ -16,6 +16,8 @@ holds tables of different shapes:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +46,17 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out.select(*REPORT_COLUMNS)
 
 
-def default_subject_facts(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Facts of each load's default subject."""
+def chosen_subject_facts(facts: DataFrame, catalog: DataFrame, subject: str | None = None) -> DataFrame:
+    """Facts of `subject`, or of each load's default subject."""
+    if subject is not None:
+        return facts.where(F.col("subject") == subject)
     default = catalog.where("is_default").select("load_id", "subject")
     return facts.join(default, ["load_id", "subject"], "left_semi")
 
 
-def single_exam_report(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lenient one-exam report for every exam, on the load's default subject."""
-    f = default_subject_facts(facts, catalog)
+def single_exam_report(facts: DataFrame, catalog: DataFrame, subject: str | None = None) -> DataFrame:
+    """Lenient one-exam report for every exam, on `subject` or the load's default subject."""
+    f = chosen_subject_facts(facts, catalog, subject)
     maxima = summaries.max_scores(f)
     means = summaries.section_means(f)
     bw = summaries.best_worst_section(means)
@@ -75,10 +79,11 @@ def single_exam_report(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     ])
 
 
-def multi_exam_report(facts: DataFrame, exams: DataFrame, catalog: DataFrame, cards: DataFrame) -> DataFrame:
-    """Lenient several-exam report on the default subject, with every card cell of the load."""
+def multi_exam_report(facts: DataFrame, exams: DataFrame, catalog: DataFrame, cards: DataFrame,
+                      subject: str | None = None) -> DataFrame:
+    """Lenient several-exam report on `subject` or the default subject, with every card cell of the load."""
     multi = progress.endpoints(exams).select("load_id")
-    f = default_subject_facts(facts, catalog).join(multi, "load_id", "left_semi")
+    f = chosen_subject_facts(facts, catalog, subject).join(multi, "load_id", "left_semi")
     trend = summaries.section_trend(f)
     prog = progress.progress_first_last(f, exams)
     up = progress.top_improvers(prog)
@@ -97,8 +102,48 @@ def multi_exam_report(facts: DataFrame, exams: DataFrame, catalog: DataFrame, ca
     ])
 
 
-def strict_exam_report(strict: DataFrame, exams: DataFrame) -> DataFrame:
-    """Strict report: per-exam counts, mean, leaders, section-subject means; two-exam comparison."""
+def requested_reports(requests: DataFrame, facts: DataFrame, exams: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The report of every request, on its subject or, if it names none, the load's default subject.
+
+    Loads with one exam get leaders and section means, others the section trend
+    and the largest gains and drops.  Each choice of load and subject is worked
+    out once, however often it is asked for.
+    """
+    default = catalog.where("is_default").select("load_id", F.col("subject").alias("_default"))
+    asked = requests.select("request_id", "load_id", "subject").join(default, "load_id", "left")
+    asked = asked.select("request_id", "load_id", F.coalesce("subject", "_default").alias("subject"))
+    chosen = facts.join(asked.select("load_id", "subject").distinct(), ["load_id", "subject"], "left_semi")
+    one_exam = exams.where("n_exams = 1").select("load_id").distinct()
+    single, several = chosen.join(one_exam, "load_id", "left_semi"), chosen.join(one_exam, "load_id", "left_anti")
+    pairs = progress.progress_first_last(several, exams)
+    parts = {
+        "top_correct": (summaries.top_correct(single), "correct"),
+        "top_wrong": (summaries.top_wrong(single), "wrong"),
+        "section_means": (summaries.section_means(single), "mean_correct"),
+        "section_trend": (summaries.section_trend(several), "mean_correct"),
+        "top_improvers": (progress.top_improvers(pairs), "delta"),
+        "top_decliners": (progress.top_decliners(pairs), "delta"),
+    }
+    details = {"exam_seq": "int", "section": "string", "rank": "int", "source_file": "string", "student_key": "string",
+               "student_name": "string", "class_label": "string"}
+    rows = reduce(DataFrame.unionByName, [
+        table.select(
+            "load_id", "subject", F.lit(part).alias("part"),
+            *[(F.col(c) if c in table.columns else F.lit(None)).cast(t).alias(c) for c, t in details.items()],
+            F.col(score).cast("double").alias("score"),
+        )
+        for part, (table, score) in parts.items()
+    ])
+    return asked.join(rows, ["load_id", "subject"]).select("request_id", "load_id", "subject", "part", *details, "score")
+
+
+def strict_exam_report(strict: DataFrame, exams: DataFrame, subject: str | None = None) -> DataFrame:
+    """Strict report: per-exam counts, mean, leaders, section-subject means; two-exam comparison.
+
+    It covers all subjects unless `subject` names one.
+    """
+    if subject is not None:
+        strict = strict.where(F.col("subject") == subject)
     counts = strict.groupBy("load_id", "exam_seq").agg(F.count_distinct("student_no").alias("n"))
     mean = summaries.mean_correct(strict)
     leaders = summaries.top_correct_strict(strict)

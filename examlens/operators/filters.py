@@ -30,12 +30,6 @@ def filter_endpoint_exams(facts: DataFrame, exams: DataFrame) -> DataFrame:
     return f.where(F.col("exam_seq").isin(F.col("_first"), F.col("_last"))).drop("_first", "_last")
 
 
-def tag_exam(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Stamp each file's rows with the load, school and exam its listing assigns."""
-    tags = listed.select("source_file", "load_id", "school_id", "exam_seq", "exam_label")
-    return rows.join(tags, "source_file")
-
-
 def union_exams(*facts: DataFrame) -> DataFrame:
     """UNION ALL of fact tables aligned by column name (missing columns null)."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)

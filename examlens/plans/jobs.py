@@ -13,33 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens import layouts as L
-from examlens.operators import catalogs, cleaning, exam_reports, progress, reports, summaries
+from examlens.operators import catalogs, cleaning, comparisons, exam_reports, progress, reports, summaries
 from examlens.operators.cleaning import FACT_COLUMNS
 from examlens.plans.load import LoadStore, store_for
 from examlens.session import tune_session
 from examlens.sources import scan_csv_sheets, scan_sheets, scan_xlsx_sheets
 from examlens.sources.tables import read_table
 
-_FACT_TYPES = {"load_id": "bigint", "school_id": "bigint", "exam_seq": "int", "student_no": "bigint"}
-
 
 def _store(spark: SparkSession, data_dir: str) -> LoadStore:
     tune_session(spark)
     return store_for(spark, data_dir)
 
 
-def _typed(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast(_FACT_TYPES[c]).alias(c) if c in _FACT_TYPES else F.col(c) for c in FACT_COLUMNS])
-
-
 def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lenient fact table of `data_dir`."""
-    return _typed(_store(spark, data_dir).read(spark, "facts"))
+    return _store(spark, data_dir).read(spark, "facts").select(*FACT_COLUMNS)
 
 
 def stored_strict_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict fact table of `data_dir`."""
-    return _typed(_store(spark, data_dir).read(spark, "facts_strict"))
+    return _store(spark, data_dir).read(spark, "facts_strict").select(*FACT_COLUMNS)
+
+
+def _current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts of the loads that no later load replaces."""
+    current = catalogs.current_loads(_table(spark, data_dir, "uploads"))
+    return stored_facts(spark, data_dir).join(current, "load_id", "left_semi")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -269,8 +269,12 @@ def sorted_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_student_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    roster = reports.latest_roster(_facts_pos(spark, data_dir))
-    return reports.lookup_student_facts(stored_facts(spark, data_dir), roster)
+    requests = read_table(spark, data_dir, "report_requests")
+    return reports.lookup_student_facts(stored_facts(spark, data_dir), latest_roster_job(spark, data_dir), requests)
+
+
+def student_picker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.student_picker(latest_roster_job(spark, data_dir))
 
 
 def report_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,16 +313,42 @@ def student_subject_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.student_subject_series(stored_facts(spark, data_dir), _catalog(spark, data_dir))
 
 
-def single_exam_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exam_reports.single_exam_report(stored_facts(spark, data_dir), _catalog(spark, data_dir))
+def single_exam_report_job(spark: SparkSession, data_dir: str, subject: str | None = None) -> DataFrame:
+    return exam_reports.single_exam_report(stored_facts(spark, data_dir), _catalog(spark, data_dir), subject)
 
 
-def multi_exam_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_exam_report_job(spark: SparkSession, data_dir: str, subject: str | None = None) -> DataFrame:
     fp = _facts_pos(spark, data_dir)
     exams, catalog = _exams(spark, data_dir), _catalog(spark, data_dir)
     cards = reports.batch_report_cards(fp, exams, catalog, reports.sorted_roster(fp))
-    return exam_reports.multi_exam_report(stored_facts(spark, data_dir), exams, catalog, cards)
+    return exam_reports.multi_exam_report(stored_facts(spark, data_dir), exams, catalog, cards, subject)
+
+
+def strict_exam_report_job(spark: SparkSession, data_dir: str, subject: str | None = None) -> DataFrame:
+    return exam_reports.strict_exam_report(stored_strict_facts(spark, data_dir), _exams(spark, data_dir), subject)
+
+
+def requested_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "report_requests")
+    return exam_reports.requested_reports(requests, stored_facts(spark, data_dir), _exams(spark, data_dir),
+                                          _catalog(spark, data_dir))
+
+
+# --- comparisons beyond one load ----------------------------------------------
+
+def reload_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.reload_changes(_facts_pos(spark, data_dir), _table(spark, data_dir, "uploads"))
+
+
+def total_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.total_mismatches(stored_facts(spark, data_dir))
+
+
+def school_subject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.school_subject_summary(_current_facts(spark, data_dir), _load_grades(spark, data_dir),
+                                              read_table(spark, data_dir, "schools"))
 
 
-def strict_exam_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exam_reports.strict_exam_report(stored_strict_facts(spark, data_dir), _exams(spark, data_dir))
+def student_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.student_ranks(_current_facts(spark, data_dir), _load_grades(spark, data_dir),
+                                     read_table(spark, data_dir, "schools"))

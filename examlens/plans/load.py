@@ -9,8 +9,11 @@ lost executor re-reads a staged table instead of re-decoding files.
 
 Stage 2 derives, from ``bound_rows``, the lenient and strict fact tables
 (partitioned by load and exam), the status of every listed file, the exam list
-of every load and the quarantined rows.  Every write overwrites, so a rerun
-replaces the earlier output and never duplicates it.
+of every load and the quarantined rows.
+
+The tables lie under a name made from the input folder and a hash of its upload
+rows and files.  So another application finds a finished load of the same inputs
+and reads it, and one cut short is overwritten.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from examlens.operators import catalogs, cleaning
 from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
-from examlens.sources.tables import folder_key, read_table
+from examlens.sources.tables import folder_key, load_signatures, read_table
 
 STORE_TABLES = ("uploads", "exams", "keyed_rows", "file_checks", "facts", "file_flags", "facts_strict", "status",
                 "quarantine")
@@ -37,7 +40,6 @@ class LoadStore:
 
     root: str
     _frames: dict = field(default_factory=dict, repr=False, compare=False)
-    _schemas: dict = field(default_factory=dict, repr=False, compare=False)
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -55,13 +57,13 @@ class LoadStore:
             elif table == "bound_rows":
                 self._frames[key] = cleaning.bound_rows(self.read(spark, "keyed_rows"))
             else:
-                reader = spark.read.schema(self._schemas[table]) if table in self._schemas else spark.read
+                # A partitioned table without rows has no file to tell its columns.
+                reader = spark.read.schema(cleaning.FACT_SCHEMA) if table in ("facts", "facts_strict") else spark.read
                 self._frames[key] = reader.parquet(self.path(table))
         return self._frames[key]
 
     def write_facts(self, facts: DataFrame, table: str) -> None:
-        """Write a fact table by load and exam; its schema is remembered, since a table without rows has no file to tell it."""
-        self._schemas[table] = facts.schema
+        """Write a fact table by load and exam."""
         write_partitioned(facts, self.path(table), ["load_id", "exam_seq"])
 
     def forget(self) -> None:
@@ -112,21 +114,30 @@ def run_load(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, st
     return store
 
 
+# Part of the folder name; a new number leaves loads with other tables alone.
+LAYOUT_VERSION = 2
+
 _BUILT: dict[tuple[str, str], LoadStore] = {}
 
 
-def store_for(spark: SparkSession, data_dir: str) -> LoadStore:
-    """The load store of `data_dir` in this application, building it on first use.
+def store_for(spark: SparkSession, data_dir: str, look_again: bool = False) -> LoadStore:
+    """The load store of `data_dir`, building it unless a finished one exists for the same inputs.
 
-    The store lives under the shared work folder; within one Spark application
-    each input folder is loaded once and later queries read the stored tables.
+    An application looks at the inputs once; `look_again` makes it take in
+    uploads and files that arrived since.
     """
     tune_session(spark)
     app = spark.sparkContext.applicationId
     key = (app, folder_key(data_dir))
-    if key not in _BUILT:
+    if key not in _BUILT or look_again:
+        uploads, sheet_files = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "sheet_files")
+        inputs = load_signatures(uploads, sheet_files).agg(F.hex(F.bit_xor(F.xxhash64("load_id", "signature")))).first()[0]
         digest = hashlib.sha1(key[1].encode()).hexdigest()[:12]
-        store = LoadStore(job_dir(spark, app, f"load-{digest}"))
-        run_load(spark, read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "sheet_files"), store)
+        store = LoadStore(job_dir(spark, f"load-{LAYOUT_VERSION}", f"{digest}-{inputs}"))
+        finished = store.path("finished")
+        spark.createDataFrame([], "inputs string").write.mode("ignore").parquet(finished)
+        if spark.read.schema("inputs string").parquet(finished).isEmpty():
+            run_load(spark, uploads, sheet_files, store)
+            spark.createDataFrame([(inputs,)], "inputs string").write.mode("overwrite").parquet(finished)
         _BUILT[key] = store
     return _BUILT[key]

@@ -1,33 +1,31 @@
 """Keeping the fact table current as uploads arrive.
 
-A *maintained store* holds four tables under one root folder:
+A *maintained store* holds these tables under one root folder:
 
 ``seen_uploads``  every upload row received, partitioned by load and by the
                   batch that brought it (a replayed batch rewrites its folders);
-``replaced``      load ids named as replaced, one folder per batch;
-``staging``       each batch's decoded sheet rows, by batch;
-``facts``         lenient facts, partitioned by load and exam;
-``status``        one status row per listed file, partitioned by load;
-``trend``         section trend rows, partitioned by load.
-
-Applying a batch of upload rows (:func:`apply_uploads`) recomputes only the
-loads the batch touches, from every upload row seen so far for those loads,
-and replaces exactly their partitions (dynamic partition overwrite).  So a
-file arriving late, a repeated upload row, or a replayed batch changes
-nothing beyond the loads concerned, and applying the same rows twice leaves
-the store unchanged.
-
-A corrected re-load supersedes an earlier load.  Superseded loads are
-retracted by tombstone: the replaced load ids are kept per batch in
-``replaced``, readers (:func:`current_facts`, :func:`current_trend`) drop
-those loads, and no new partition is written for a load once it is known to
-be superseded.  The order in which loads or their rows arrive does not
-matter.
-
-The streaming job reads ``uploads`` with Structured Streaming and applies
-each micro-batch through ``foreachBatch``; with the checkpoint, a stopped job
-resumes at the first uncommitted batch, and replaying that batch is harmless
-because every write is a partition overwrite.
+``replaced``      load ids named as replaced, by batch;
+``staging``       the decoded sheet rows of the batch being applied;
+``facts``, ``trend``, ``status``
+                  lenient facts, section trend and file status, by load;
+``applied``       the inputs each load was last built from, as one hash.
+
+Applying a batch of upload rows (:func:`apply_uploads`) rebuilds only the loads
+it touches, from every upload row seen so far for them, and replaces exactly
+their partitions.  So a late or repeated upload row or a replayed batch changes
+nothing beyond the loads concerned, and applying rows twice leaves the store
+unchanged.  :func:`apply_changes` finds the loads whose upload rows or files
+differ from what the store was built from, such as files that arrived late.
+
+A corrected re-load supersedes an earlier load, whose facts and trend are then
+removed, in whatever order the two arrive.  Every partition of ``facts`` and
+``trend`` has one row without a subject.  A load that loses its last fact thus
+still gets a partition written, which replaces the old one; readers skip the row.
+
+The streaming job reads ``uploads`` with Structured Streaming and applies each
+micro-batch through ``foreachBatch``.  Store and checkpoint lie in the shared
+work folder under a name made from the input folder, so another application
+resumes where the last one stopped.
 """
 
 from __future__ import annotations
@@ -42,10 +40,20 @@ from pyspark.sql import functions as F
 from examlens.operators import cleaning, summaries
 from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
-from examlens.sources.tables import folder_key, read_table, table_path
+from examlens.sources.tables import UPLOAD_COLUMNS, UPLOAD_SCHEMA, folder_key, load_signatures, read_table, table_path
 
-UPLOAD_COLUMNS = ["upload_id", "load_id", "school_id", "grade", "file_pos", "source_file", "exam_label",
-                  "loaded_at", "replaces_load_id"]
+SCHEMAS = {
+    "seen_uploads": f"{UPLOAD_SCHEMA}, batch_id long",
+    "replaced": "replaced_id long, batch_id long",
+    "facts": cleaning.FACT_SCHEMA,
+    "trend": "load_id long, subject string, section string, exam_seq int, rows long, mean_correct double",
+    "status": cleaning.STATUS_SCHEMA,
+    "applied": "load_id long, signature long",
+}
+PARTITIONS = {"seen_uploads": ["load_id", "batch_id"], "replaced": ["batch_id"]}
+
+# Part of the store's folder name; a new number leaves stores with other tables alone.
+LAYOUT_VERSION = 2
 
 
 @dataclass
@@ -57,6 +65,31 @@ class MaintainedStore:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        columns = [column.split()[0] for column in SCHEMAS[table].split(", ")]
+        return spark.read.schema(SCHEMAS[table]).parquet(self.path(table)).select(*columns)
+
+    def replace(self, df: DataFrame, table: str) -> None:
+        """Replace the partitions of `table` that `df` has rows for."""
+        write_partitioned(df, self.path(table), PARTITIONS.get(table, ["load_id"]), replace_only_written=True)
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the tables that do not exist yet, without rows."""
+        for table, schema in SCHEMAS.items():
+            empty = spark.createDataFrame([], schema)
+            empty.write.mode("ignore").partitionBy(*PARTITIONS.get(table, ["load_id"])).parquet(self.path(table))
+
+
+def listed_contents(listed: DataFrame, sheet_files: DataFrame) -> DataFrame:
+    """Path and content of the stored files that `listed` names.
+
+    The school is part of the path, so a file table partitioned by school is
+    read only for the schools concerned.
+    """
+    school = F.regexp_extract("source_file", "school_code=([^/]+)/", 1)
+    wanted = listed.select(F.col("source_file").alias("path"), school.alias("school_code")).distinct()
+    return sheet_files.join(wanted, ["path", "school_code"], "left_semi").select("path", "content")
+
 
 def load_tables(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame,
                 staging: str) -> tuple[DataFrame, DataFrame]:
@@ -67,84 +100,83 @@ def load_tables(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame,
     back to the raw bytes.
     """
     listed = cleaning.listed_files(uploads)
-    wanted = sheet_files.join(listed.select(F.col("source_file").alias("path")).distinct(), "path", "left_semi")
-    rows = cleaning.sheet_rows(cleaning.attach_grids(listed, scan_grids(wanted.select("path", "content"))))
-    cleaning.keyed_rows(rows).write.mode("overwrite").parquet(staging)
-    rows = spark.read.parquet(staging)
+    rows = cleaning.sheet_rows(cleaning.attach_grids(listed, scan_grids(listed_contents(listed, sheet_files))))
+    keyed = cleaning.keyed_rows(rows)
+    keyed.write.mode("overwrite").parquet(staging)
+    rows = spark.read.schema(keyed.schema).parquet(staging)
     files, keyed = cleaning.file_checks(rows), rows.where(~F.col("is_file"))
     facts = cleaning.lenient_facts(keyed.where("first"))
     status = cleaning.ingest_status(files, cleaning.file_flags(keyed), facts)
     return facts, status
 
 
-def superseded_loads(seen: DataFrame) -> DataFrame:
-    """Load ids that some seen upload row names as replaced."""
-    return seen.where(F.col("replaces_load_id").isNotNull()).select(
-        F.col("replaces_load_id").alias("load_id")
-    ).distinct()
-
-
 def apply_uploads(spark: SparkSession, batch: DataFrame, batch_id: int, sheet_files: DataFrame,
                   store: MaintainedStore) -> None:
-    """Merge one batch of upload rows into the store; idempotent for a given batch id.
-
-    Seen upload rows are partitioned by load and batch, so reading the rows of
-    the touched loads prunes to their folders; replaced load ids are kept in a
-    small table of their own, one folder per batch.
-    """
+    """Merge one batch of upload rows into the store; idempotent for a given batch id."""
     tune_session(spark)
-    batch = batch.select(*UPLOAD_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)))
-    write_partitioned(batch, store.path("seen_uploads"), ["load_id", "batch_id"], replace_only_written=True)
-    replaced = superseded_loads(batch)
-    replaced.write.mode("overwrite").parquet(store.path(f"replaced/batch_id={int(batch_id)}"))
-    touched = batch.select("load_id").distinct()
-    seen = spark.read.parquet(store.path("seen_uploads")).select(*UPLOAD_COLUMNS)
-    rows = seen.join(touched, "load_id", "left_semi")
-    facts, status = load_tables(spark, rows, sheet_files, store.path(f"staging/batch_id={int(batch_id)}"))
-    write_partitioned(status, store.path("status"), ["load_id"], replace_only_written=True)
-    # Facts and trend are kept only for loads not known to be superseded.
-    live = facts.join(replaced_loads(spark, store), "load_id", "left_anti")
-    write_partitioned(live, store.path("facts"), ["load_id", "exam_seq"], replace_only_written=True)
-    trend = summaries.section_trend(spark.read.parquet(store.path("facts")).join(touched, "load_id", "left_semi"))
-    write_partitioned(trend, store.path("trend"), ["load_id"], replace_only_written=True)
-
-
-def replaced_loads(spark: SparkSession, store: MaintainedStore) -> DataFrame:
-    """Every load id some applied upload row names as replaced."""
-    return spark.read.parquet(store.path("replaced")).select("load_id").distinct()
-
-
-def _current(spark: SparkSession, store: MaintainedStore, table: str, columns: list[str]) -> DataFrame:
-    df = spark.read.parquet(store.path(table))
-    df = df.join(replaced_loads(spark, store), "load_id", "left_anti")
-    types = {"load_id": "bigint", "exam_seq": "int"}
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
+    store.create(spark)
+    batch = batch.select(*UPLOAD_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    store.replace(batch, "seen_uploads")
+    # Recorded before any fact is written, so that a batch cut short and replayed ends the same.
+    named = batch.where("replaces_load_id is not null").select(F.col("replaces_load_id").alias("replaced_id"), "batch_id")
+    store.replace(named.distinct(), "replaced")
+    # The filter on the batch lets Spark read only the folders of the loads it touches.
+    touched = store.read(spark, "seen_uploads").where(F.col("batch_id") == int(batch_id)).select("load_id").distinct()
+    rebuild_loads(spark, touched, sheet_files, store)
+
+
+def rebuild_loads(spark: SparkSession, touched: DataFrame, sheet_files: DataFrame, store: MaintainedStore) -> None:
+    """Build facts, trend and status of the `touched` loads anew and drop what they supersede."""
+    uploads = store.read(spark, "seen_uploads").join(touched, "load_id", "left_semi").select(*UPLOAD_COLUMNS)
+    facts, status = load_tables(spark, uploads, sheet_files, store.path("staging"))
+    store.replace(status.select(*cleaning.STATUS_COLUMNS), "status")
+    replaced = store.read(spark, "replaced").select(F.col("replaced_id").alias("load_id")).distinct()
+    live = facts.join(replaced, "load_id", "left_anti")
+    emptied = uploads.select(F.explode(F.array("load_id", "replaces_load_id")).alias("load_id"))
+    emptied = emptied.where("load_id is not null").distinct()
+    store.replace(live.unionByName(emptied, allowMissingColumns=True), "facts")
+    store.replace(summaries.section_trend(live).unionByName(emptied, allowMissingColumns=True), "trend")
+    store.replace(load_signatures(uploads, sheet_files), "applied")
+
+
+def apply_changes(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, store: MaintainedStore) -> None:
+    """Apply the loads of `uploads` whose upload rows or files are not those the store was built from."""
+    tune_session(spark)
+    store.create(spark)
+    current = load_signatures(uploads, sheet_files)
+    changed = current.join(store.read(spark, "applied"), ["load_id", "signature"], "left_anti").select("load_id")
+    if changed.isEmpty():
+        return
+    last = store.read(spark, "seen_uploads").agg(F.max("batch_id")).first()[0]
+    # Written down first: the store's own tables change while the batch is applied.
+    changed.write.mode("overwrite").parquet(store.path("changed"))
+    changed = spark.read.schema(changed.schema).parquet(store.path("changed"))
+    apply_uploads(spark, uploads.join(changed, "load_id", "left_semi"), 0 if last is None else last + 1, sheet_files, store)
 
 
 def current_facts(spark: SparkSession, store: MaintainedStore) -> DataFrame:
     """The maintained fact table: facts of every load not superseded."""
-    return _current(spark, store, "facts", cleaning.FACT_COLUMNS)
+    return store.read(spark, "facts").where("subject is not null")
 
 
 def current_status(spark: SparkSession, store: MaintainedStore) -> DataFrame:
     """The maintained status table: every listed file of every load applied, superseded or not."""
-    df = spark.read.parquet(store.path("status"))
-    return df.select(F.col("load_id").cast("bigint"), *[c for c in cleaning.STATUS_COLUMNS if c != "load_id"])
+    return store.read(spark, "status")
 
 
 def current_trend(spark: SparkSession, store: MaintainedStore) -> DataFrame:
     """The maintained section trend over current loads."""
-    return _current(spark, store, "trend", ["load_id", "subject", "section", "exam_seq", "rows", "mean_correct"])
+    return store.read(spark, "trend").where("subject is not null")
 
 
-def uploads_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upload rows as a stream from the Parquet files of `folder` matching `pattern`."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).select(*UPLOAD_COLUMNS).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def uploads_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Upload rows as a stream from the Parquet file or folder at `path`."""
+    reader = spark.readStream.schema(spark.read.parquet(path).select(*UPLOAD_COLUMNS).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(*UPLOAD_COLUMNS)
+    # As a pattern, because a stream takes a single file only from a pattern.
+    folder, name = os.path.split(path.rstrip("/"))
+    return reader.parquet(os.path.join(folder, f"{{{name}}}"))
 
 
 def run_stream(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, store: MaintainedStore,
@@ -160,36 +192,32 @@ def run_stream(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame,
     return writer.start()
 
 
-def _stores(spark: SparkSession, data_dir: str, kind: str) -> tuple[MaintainedStore, str]:
+def _root(spark: SparkSession, data_dir: str, kind: str) -> str:
     digest = hashlib.sha1(folder_key(data_dir).encode()).hexdigest()[:12]
-    root = job_dir(spark, spark.sparkContext.applicationId, f"{kind}-{digest}")
-    return MaintainedStore(os.path.join(root, "store")), os.path.join(root, "checkpoint")
-
-
-_DONE: dict[tuple[str, str], MaintainedStore] = {}
+    return job_dir(spark, f"maintained-{LAYOUT_VERSION}", f"{kind}-{digest}")
 
 
 def replace_superseded_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every load of `data_dir` into a maintained store; return the current facts."""
-    key = ("batch", spark.sparkContext.applicationId, folder_key(data_dir))
-    if key not in _DONE:
-        store, _ = _stores(spark, data_dir, "upsert")
-        apply_uploads(spark, read_table(spark, data_dir, "uploads"), 0, read_table(spark, data_dir, "sheet_files"),
-                      store)
-        _DONE[key] = store
-    return current_facts(spark, _DONE[key])
+    """Upsert the new and changed loads of `data_dir` into its maintained store; return the current facts."""
+    store = MaintainedStore(os.path.join(_root(spark, data_dir, "upsert"), "store"))
+    apply_changes(spark, read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "sheet_files"), store)
+    return current_facts(spark, store)
 
 
 def _streamed(spark: SparkSession, data_dir: str) -> MaintainedStore:
-    key = ("stream", spark.sparkContext.applicationId, folder_key(data_dir))
-    if key not in _DONE:
-        tune_session(spark)
-        store, checkpoint = _stores(spark, data_dir, "stream")
-        stream = uploads_stream(spark, data_dir, os.path.basename(table_path(data_dir, "uploads")))
-        query = run_stream(spark, stream, read_table(spark, data_dir, "sheet_files"), store, checkpoint)
-        query.awaitTermination()
-        _DONE[key] = store
-    return _DONE[key]
+    """Stream what is new in `data_dir` into its store, then take in files that came after their upload rows."""
+    tune_session(spark)
+    root = _root(spark, data_dir, "stream")
+    store = MaintainedStore(os.path.join(root, "store"))
+    files = read_table(spark, data_dir, "sheet_files")
+    stream = uploads_stream(spark, table_path(data_dir, "uploads"))
+    run_stream(spark, stream, files, store, os.path.join(root, "checkpoint")).awaitTermination()
+    late = load_signatures(store.read(spark, "seen_uploads"), files).join(
+        store.read(spark, "applied"), ["load_id", "signature"], "left_anti").select("load_id")
+    if not late.isEmpty():
+        late.write.mode("overwrite").parquet(store.path("changed"))
+        rebuild_loads(spark, spark.read.schema(late.schema).parquet(store.path("changed")), files, store)
+    return store
 
 
 def stream_ingest_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
