@@ -23,10 +23,11 @@ def worker_state(key: Hashable, make: Callable[[], Any] = object) -> Any:
     """What a Python worker keeps from task to task, made on first use.
 
     Workers outlive the stages they serve, so only one operator's state is kept:
-    asking for another frees it.
+    asking for another frees it, with the Arrow memory that earlier batches left.
     """
     if key not in _HELD:
         _HELD.clear()
+        pa.default_memory_pool().release_unused()
         _HELD[key] = make()
     return _HELD[key]
 

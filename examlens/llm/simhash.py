@@ -30,12 +30,21 @@ from examlens.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Letters A-Z become lower case, white space becomes a space.
+PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 
 
-def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The 64-bit SimHash of a text's word shingles, as a signed number; 0 without words."""
-    joined = b" ".join((text or "").encode().translate(LOWER).split())
+def joined_words(text: bytes) -> bytes:
+    """The lower-case words of a UTF-8 text with one space between them, without a list of words in memory."""
+    data = np.frombuffer(text.translate(PLAIN), np.uint8)
+    kept = data != 32
+    kept[1:] |= kept[:-1].copy()
+    return data[kept].tobytes().rstrip(b" ")
+
+
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The 64-bit SimHash of a UTF-8 text's word shingles, as a signed number; 0 without words."""
+    joined = joined_words(text)
     if not joined:
         return 0
     gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
@@ -57,7 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker_state("fingerprints")
         for batch in batches:
-            fps = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
+            fps = [fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle_words) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fps, pa.int64())], ["doc_id", "fp"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fp long")
