@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -246,3 +247,15 @@ def test_vectors_link_above_the_threshold(spark):
     assert all(found[i].n_links <= linked[i].sum() for i in range(165))
     assert sum(found[i].n_links for i in range(165)) >= 0.9 * linked.sum()
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in odd)
+
+
+def test_large_groups_of_near_copies_keep_all_links(spark):
+    rng = np.random.default_rng(8)
+    centre = rng.standard_normal(64)
+    units = centre / np.linalg.norm(centre) + 0.033 * rng.standard_normal((20_000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    linked = np.concatenate([(units[i : i + 1000] @ units.T >= 0.93).sum(axis=1) - 1 for i in range(0, len(units), 1000)])
+    assert 0.1 < linked.mean() / len(units) < 0.9
+    rows = pd.DataFrame({"vec_id": np.arange(len(units)), "embedding": list(units), "label": 1})
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).toPandas()
+    assert (found.sort_values("vec_id")["n_links"].to_numpy() == linked).all()
