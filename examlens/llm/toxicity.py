@@ -169,14 +169,16 @@ def _texts(batch: pa.RecordBatch) -> Iterator[str]:
 def train(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_CLASS) -> ToxicityModel:
     """Learn from at most `per_class` toxic and as many clean documents, drawn by a hash of their id.
 
-    `labels` has doc_id and toxic (0 or 1; rows with null are ignored).  Without
+    `labels` has doc_id and toxic (0 or 1; rows with null are ignored).  Copies
+    of a text with the same label count as one document.  Without
     toxic documents the lexicon is empty and every text gets the prior score.
     """
     chosen = None
     for toxic in (1, 0):
         some = labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         chosen = some if chosen is None else chosen.unionByName(some)
-    sample = stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("digest", F.sha2("text", 256))
+    sample = stage(labelled.dropDuplicates(["digest", "toxic"]).drop("digest"), "toxicity-sample")
 
     toxic, n = F.col("toxic"), F.col("n")
     share = sample.agg(F.avg("toxic")).first()[0]
@@ -188,10 +190,10 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_CLASS)
     pairs = sample.select("doc_id", "toxic", words.alias("w")).select("doc_id", "toxic", F.posexplode("w").alias("i", "word"), F.expr("w").alias("w"))
     pairs = pairs.where("length(word) > 2").select("doc_id", "toxic", "word", F.expr("case when i > 0 then w[i - 1] end").alias("previous"))
     by_doc = pairs.groupBy("word", "doc_id").agg(F.max("toxic").alias("toxic"), F.min("previous").alias("previous"))
-    # Copies of one toxic text repeat all its words, but always after the same word.
+    # Slightly changed copies of one toxic text repeat its words, but nearly always after the same word.
     found = (
         by_doc.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"), F.approx_count_distinct(F.expr("if(toxic = 1, previous, null)")).alias("contexts"))
-        .where((toxic >= LEAST_PRECISION * n) & (evidence >= LEAST_EVIDENCE) & (F.col("contexts") >= F.greatest(F.lit(LEAST_CONTEXTS), toxic * 0.3)))
+        .where((toxic >= LEAST_PRECISION * n) & (evidence >= LEAST_EVIDENCE) & (F.col("contexts") >= LEAST_CONTEXTS))
         .orderBy(F.desc("toxic"), "word").limit(LEXICON_WORDS).collect()
     )
     lexicon = sorted(r["word"] for r in found)

@@ -216,6 +216,22 @@ def test_toxic_words_and_misspellings(spark, docs, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
 
 
+def test_copies_and_set_phrases_keep_insults_in_the_lexicon(spark):
+    # The insults are made up for the test.
+    rng = random.Random(9)
+    rows = []
+    for i in range(360):
+        words = rng.choices(WORDS, k=30)
+        if i % 3 == 0:
+            words[rng.randrange(1, 29)] = "grumblo"
+        elif i % 3 == 1:
+            words[5:7] = [rng.choice(["you", "such", "what", "these", "real"]), "snorfid"]
+        rows.append((i, " ".join(words), int(i % 3 < 2)))
+    rows += [(1000 + i, "kara quibbet grumblo lora", 1) for i in range(300)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.train(made.select("doc_id", "text"), made.select("doc_id", "toxic")).words == ["grumblo", "snorfid"]
+
+
 def test_quality_limits(spark, docs, no_docs):
     rng = random.Random(8)
     good = [(i, " ".join(rng.choices(WORDS, k=60)), "en") for i in range(100)]
