@@ -43,7 +43,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences."""
+    """Tokenize the documents and pack their token ids into sequences."""
     tune_session(spark)
     return packing.pack_documents(docs)
 

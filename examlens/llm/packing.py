@@ -192,12 +192,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
-    """Tokenize and pack all documents; the tokenizer folder defaults to TOKENIZER_DIR."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Tokenize and pack all documents, with the token ids of every piece; the tokenizer folder defaults to TOKENIZER_DIR."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     return pack(stage(token_pieces(docs, vocabulary, with_ids=with_ids), "pieces"))
 
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored documents packed into sequences of 2,048 tokens."""
-    return pack_documents(read_table(tune_session(spark), data_dir, "documents"))
+    """Where all stored documents go in sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    return pack_documents(read_table(tune_session(spark), data_dir, "documents"), with_ids=False)

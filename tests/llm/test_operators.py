@@ -4,12 +4,14 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
 import pytest
 import xxhash
 
+import corpus_pipeline
 from examlens.llm import embeddings, exact_dedup, language_id, mixing, packing, quality, simhash, substring_dedup, token_counts, toxicity
 from examlens.llm.components import connected_components
 
@@ -170,6 +172,11 @@ def test_packed_sequences_have_no_gaps(docs, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+def test_packing_stage_returns_the_tokens(spark, docs):
+    rows = corpus_pipeline.packed(spark, docs, "").collect()
+    assert rows and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+
+
 def test_languages(spark, docs, no_docs):
     rng = random.Random(2)
     spoken = {"aa": ["kara", "lone", "midil"], "bb": ["wosh", "gupe", "zyth"]}
