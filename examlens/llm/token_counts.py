@@ -86,8 +86,9 @@ class MergeTable:
                 run_start = np.maximum.accumulate(np.where(merge, -1, place)) + 1
                 merge &= (place - run_start) % 2 == 0
             symbol[merge] = self.results[rank[merge]]
-            changed = merge | np.append(merge[2:], [False, False])
+            changed = merge.copy()
             changed[:-1] |= merge[1:]
+            changed[:-2] |= merge[2:]
             stays = (best != NO_RANK) & ~np.append(False, merge[:-1])
             symbol, owner, rank = symbol[stays], owner[stays], rank[stays]
             at = np.flatnonzero(changed[stays])

@@ -130,6 +130,8 @@ def test_token_counts_equal_the_library(docs, no_docs):
         assert (found[i].n_bytes, found[i].n_tokens, found[i].over_limit) == (len((t or "").encode()), n, n > 1024)
     odd = ["  a  b", "<|endoftext|>x <|endoftext|>", "we'll\n\n go 12²", "aaaaaaa"]
     assert token_counts.TokenCounter(path).count(odd) == [len(e.ids) for e in library.encode_batch(odd, add_special_tokens=False)]
+    for text in ["a", "hello", "hello world", "é", "aaaa", " "]:
+        assert token_counts.TokenCounter(path).count([text]) == [len(library.encode(text, add_special_tokens=False).ids)]
     assert token_counts.count_tokens(no_docs, path).count() == 0
 
 
