@@ -122,32 +122,38 @@ def _bind(cells: Column, grade: Column, name: str) -> Column:
 FILE_COLUMNS = ["load_id", "source_file", "school_id", "grade", "file_pos", "exam_label", "exam_seq", "loaded_at",
                 "replaces_load_id", "width", "expected", "precheck", "data_rows"]
 
+# Physical rows above the data that a file's verdict row keeps: question counts and the answer key.
+HEAD_ROWS = {"question_cells": 3, "key_cells": 4}
+
 
 def sheet_rows(files: DataFrame) -> DataFrame:
     """One pass over the files: a verdict row per file (`is_file` true) and its bound data rows.
 
     Each file's grid is exploded once with a leading empty slot: slot 0 carries
-    the file-level columns, the others the physical rows.  Only data rows
-    (physical row 5 on) of files that can be bound get cells, named by the
-    grade layout.
+    the file-level columns and the cells of the rows in `HEAD_ROWS`, the others
+    the physical rows.  Only data rows (physical row 5 on) of files that can be
+    bound get cells, named by the grade layout.
     """
+    bindable = F.col("precheck").isNull()
+    heads = [F.when(bindable, fit_cells(F.get("grid", F.lit(row)), F.col("width"))).alias(name) for name, row in HEAD_ROWS.items()]
     slots = F.concat(F.array(F.lit(None).cast("array<string>")),
                      F.coalesce(F.when(F.col("precheck").isNull(), F.col("grid")),
                                 F.array().cast("array<array<string>>")))
-    exploded = files.select(*FILE_COLUMNS, F.posexplode(slots).alias("_slot", "_row"))
+    exploded = files.select(*FILE_COLUMNS, *heads, F.posexplode(slots).alias("_slot", "_row"))
     exploded = exploded.where((F.col("_slot") == 0) | (F.col("_slot") > FIRST_DATA_ROW))
     cells = fit_cells(F.col("_row"), F.col("width"))
     exploded = exploded.select("*", cells.alias("_cells"))
     bound = [_bind(F.col("_cells"), F.col("grade"), name) for name in L.bound_columns()]
     return exploded.select(
         *FILE_COLUMNS, (F.col("_slot") == 0).alias("is_file"),
+        *[F.when(F.col("_slot") == 0, F.col(name)).alias(name) for name in HEAD_ROWS],
         F.when(F.col("_slot") > 0, F.col("_slot") - 1).cast("int").alias("row_no"), *bound,
     )
 
 
 def file_checks(rows: DataFrame) -> DataFrame:
     """The file-level rows of :func:`sheet_rows`."""
-    return rows.where("is_file").select(*FILE_COLUMNS)
+    return rows.where("is_file").select(*FILE_COLUMNS, *HEAD_ROWS)
 
 
 def bound_rows(rows: DataFrame, keep: tuple[str, ...] = ("school_id", "exam_label")) -> DataFrame:
@@ -199,7 +205,7 @@ def long_measures(kept: DataFrame) -> DataFrame:
 
 
 def _two_hyphens(c: Column) -> Column:
-    return F.coalesce(c.rlike("-.*-"), F.lit(False))
+    return F.coalesce(c.rlike("-[^-]*-"), F.lit(False))
 
 
 def keyed_rows(rows: DataFrame) -> DataFrame:
@@ -252,11 +258,15 @@ def file_flags(rows: DataFrame) -> DataFrame:
     return rows.groupBy("load_id", "source_file").agg(F.max("bad_class_file").alias("bad_class"))
 
 
-def strict_facts(bound: DataFrame, flags: DataFrame) -> DataFrame:
-    """The strict fact table: numeric numbers only, repeats averaged, complete rows only."""
-    rejected = flags.where("bad_class").select("load_id", "source_file")
-    rows = bound.join(rejected, ["load_id", "source_file"], "left_anti")
-    rows = rows.where(is_plain_number("no_text") & F.col("student_name").isNotNull() & F.col("class_label").isNotNull())
+def strict_facts(bound: DataFrame) -> DataFrame:
+    """The strict fact table: numeric numbers only, repeats averaged, complete rows only.
+
+    A file gives nothing if a numbered, named row with a score has two hyphens
+    in its class.  Rows that only the lenient profile keeps have no say in that.
+    """
+    rows = bound.where(is_plain_number("no_text") & F.col("student_name").isNotNull() & F.col("class_label").isNotNull())
+    rejected = rows.where(_two_hyphens(F.col("class_label")) & (F.size(scored_subjects()) > 0))
+    rows = rows.join(rejected.select("load_id", "source_file").distinct(), ["load_id", "source_file"], "left_anti")
     rows = rows.select(
         "load_id", "school_id", "source_file", "exam_seq", "exam_label",
         F.coalesce(truncate_number("no_text"), F.lit(0)).alias("student_no"),

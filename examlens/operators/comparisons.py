@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlens import layouts as L
+from examlens.functions import plain_number
 
 
 def reload_changes(facts_pos: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -45,6 +46,26 @@ def total_mismatches(facts: DataFrame, tolerance: float = 0.001) -> DataFrame:
     return sums.where(apart[0] | apart[1])
 
 
+def answer_key_coverage(files: DataFrame) -> DataFrame:
+    """Questions in each subject's answer key against the sheet's own question count.
+
+    `files` are the verdict rows of the load, which keep both rows.  A key has a
+    letter for each question.  TOPLAM has no key.
+    """
+    columns = []
+    for grade in L.GRADE_SUBJECTS:
+        places = L.position_map(grade)
+        columns.append(F.when(F.col("grade") == grade, F.array(*[
+            F.struct(F.lit(subject).alias("subject"), F.get("question_cells", F.lit(at)).alias("count"), F.get("key_cells", F.lit(at)).alias("key"))
+            for subject in L.GRADE_SUBJECTS[grade] if subject != L.TOTAL_SUBJECT
+            for at in [places[f"{L.SUBJECT_SLUGS[subject]}_correct"]]
+        ])))
+    cells = files.where("precheck is null").select("load_id", "source_file", F.inline(F.coalesce(*columns)))
+    letters = F.length(F.regexp_replace(F.coalesce("key", F.lit("")), r"\P{L}", "")).cast("long")
+    counted = cells.select("load_id", "source_file", "subject", plain_number("count").alias("questions"), letters.alias("key_questions"))
+    return counted.withColumn("agrees", F.col("questions") == F.col("key_questions"))
+
+
 def school_subject_summary(facts: DataFrame, load_grades: DataFrame, schools: DataFrame) -> DataFrame:
     """Mean correct count per school, grade and subject: over all exams (`exam_seq` null) and exam by exam."""
     graded = facts.drop("grade").join(load_grades, "load_id")
@@ -60,7 +81,7 @@ def school_subject_summary(facts: DataFrame, load_grades: DataFrame, schools: Da
 
 def place_name(name: str) -> Column:
     """A place name without case or outer white space; i, ı, I and İ count as one letter."""
-    return F.lower(F.translate(F.regexp_replace(name, r"^\s+|\s+$", ""), "ıIİ", "iii"))
+    return F.lower(F.translate(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""), "ıIİ", "iii"))
 
 
 def student_ranks(facts: DataFrame, load_grades: DataFrame, schools: DataFrame) -> DataFrame:

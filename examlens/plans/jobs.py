@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens import layouts as L
-from examlens.operators import catalogs, cleaning, comparisons, exam_reports, progress, reports, summaries
+from examlens.operators import catalogs, cleaning, comparisons, exam_reports, fairness, identities, progress, reports, summaries
 from examlens.operators.cleaning import FACT_COLUMNS
 from examlens.plans.load import LoadStore, store_for
 from examlens.session import tune_session
@@ -295,7 +295,7 @@ def batch_report_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                        reports.sorted_roster(fp))
     path = store.path("cards_school")
     reports.write_cards(cards, path, ["load_id"])
-    return reports.read_cards(spark, path, cards.columns)
+    return reports.read_cards(spark, path, cards.schema)
 
 
 def section_cards_every_section_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +306,7 @@ def section_cards_every_section_job(spark: SparkSession, data_dir: str) -> DataF
                                                 reports.sorted_roster(fp))
     path = store.path("cards_section")
     reports.write_cards(cards, path, ["load_id", "section"])
-    return reports.read_cards(spark, path, cards.columns)
+    return reports.read_cards(spark, path, cards.schema)
 
 
 def student_subject_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,3 +352,25 @@ def school_subject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.student_ranks(_current_facts(spark, data_dir), _load_grades(spark, data_dir),
                                      read_table(spark, data_dir, "schools"))
+
+
+def answer_key_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.answer_key_coverage(_table(spark, data_dir, "file_checks"))
+
+
+def adjusted_exam_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fairness.adjusted_exam_means(_current_facts(spark, data_dir), _load_grades(spark, data_dir))
+
+
+def score_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fairness.score_percentiles(_current_facts(spark, data_dir), _load_grades(spark, data_dir))
+
+
+# --- split students -----------------------------------------------------------
+
+def relink_split_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identities.relink_split_students(stored_facts(spark, data_dir))
+
+
+def misspelled_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identities.misspelled_students(stored_facts(spark, data_dir), latest_roster_job(spark, data_dir))

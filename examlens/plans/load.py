@@ -97,7 +97,7 @@ def derive_tables(spark: SparkSession, store: LoadStore) -> None:
     flags = store.read(spark, "file_flags")
     facts = store.read(spark, "facts")
     bound = store.read(spark, "bound_rows")
-    store.write_facts(cleaning.strict_facts(bound, flags), "facts_strict")
+    store.write_facts(cleaning.strict_facts(bound), "facts_strict")
     cleaning.ingest_status(files, flags, facts).write.mode("overwrite").parquet(store.path("status"))
     status = store.read(spark, "status")
     cleaning.quarantine_rows(keyed, status).write.mode("overwrite").parquet(store.path("quarantine"))
@@ -115,7 +115,7 @@ def run_load(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, st
 
 
 # Part of the folder name; a new number leaves loads with other tables alone.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 _BUILT: dict[tuple[str, str], LoadStore] = {}
 

@@ -77,17 +77,18 @@ def local_session(app: str = "examlens", cpus: str = "*", shuffle_partitions: in
 def work_dir(spark: SparkSession) -> str:
     """The shared folder jobs write into: the session's checkpoint directory.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only when
-    the session has none (a local test run) is a fresh local folder made and
-    registered as the checkpoint directory.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only a
+    local session that has none gets a fresh local folder, registered as its
+    checkpoint directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="examlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="examlens-"))
+        configured = spark.sparkContext.getCheckpointDir()
     return configured.rstrip("/")
 
 

@@ -111,10 +111,8 @@ def load(data_dir):
             first.add(key)
             keyed.append((b, no, key, subjects(b)))
         bad = any(s and b["class_label"] is not None and b["class_label"].count("-") >= 2 for b, _, _, s in keyed)
-        if bad:
-            st["status"] = "bad_class"; continue
         n = 0
-        for b, no, key, subs in keyed:
+        for b, no, key, subs in keyed if not bad else []:
             cl = b["class_label"]
             if cl is None or "-" not in cl:
                 continue
@@ -123,8 +121,8 @@ def load(data_dir):
                 facts.append(dict(base, student_key=key, student_no=no, student_name=b["student_name"], class_label=cl,
                                   grade=parts[0], section=parts[1], subject=subject, correct=c, wrong=w, net=nt))
                 n += 1
-        st["status"] = "loaded" if n else "empty"
-        st["fact_rows"] = n if n else 0
+        st["status"] = "bad_class" if bad else "loaded" if n else "empty"
+        st["fact_rows"] = n
         # strict
         groups = defaultdict(list)
         for b in rows:
@@ -134,12 +132,18 @@ def load(data_dir):
                 slug = L.SUBJECT_SLUGS[subject]
                 vals = [num(b[f"{slug}_{m}"]) for m in L.MEASURE_NAMES]
                 groups[(trunc(b["no_text"]), b["student_name"], b["class_label"], subject)].append(vals)
+        merged = []
         for (no, name, cl, subject), vals in groups.items():
             means = []
             for k in range(3):
                 xs = [v[k] for v in vals if v[k] is not None]
                 means.append(sum(xs) / len(xs) if xs else None)
-            if all(m is None for m in means) or "-" not in cl:
+            if any(m is not None for m in means):
+                merged.append((no, name, cl, subject, means))
+        if any(cl.count("-") > 1 for _, _, cl, _, _ in merged):
+            continue
+        for no, name, cl, subject, means in merged:
+            if "-" not in cl:
                 continue
             parts = cl.split("-")
             grade, section = parts[0], parts[1]
