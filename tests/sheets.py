@@ -89,9 +89,9 @@ def write_tables(folder: str, files: dict[str, bytes], uploads: list[dict]) -> s
     os.makedirs(folder, exist_ok=True)
     t0 = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
     pq.write_table(pa.table({
-        "path": list(files), "modification_time": [t0] * len(files),
-        "length": [len(b) for b in files.values()], "content": list(files.values()),
-        "school_code": ["K100000"] * len(files),
+        "path": pa.array(files, pa.string()), "modification_time": pa.array([t0] * len(files), pa.timestamp("us", tz="UTC")),
+        "length": pa.array(map(len, files.values()), pa.int64()), "content": pa.array(files.values(), pa.binary()),
+        "school_code": pa.array(["K100000"] * len(files), pa.string()),
     }), os.path.join(folder, "sheet_files.parquet"))
     cols = ["upload_id", "load_id", "school_id", "grade", "file_pos", "source_file", "exam_label", "loaded_at",
             "replaces_load_id"]
