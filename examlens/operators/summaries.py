@@ -137,10 +137,19 @@ def subject_coverage(facts: DataFrame, exams: DataFrame, load_grades: DataFrame)
                                         for c in ("rows", "with_correct", "with_wrong")])
 
 
-def approx_student_count(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct students per school (HyperLogLog++, relative error `rsd`)."""
-    agg = facts.groupBy("school_id").agg(F.approx_count_distinct("student_key", rsd).alias("n"))
-    return agg.select("school_id", F.col("n").cast("double").alias("students_approx"))
+def student_sketches(facts: DataFrame, precision: int = 14) -> DataFrame:
+    """(load_id, school_id, sketch): a small summary of each load's students that can be merged with others.
+
+    `precision` is the base-2 logarithm of the summary's registers; 14 keeps
+    counts within about 1 % in two of three cases.
+    """
+    return facts.groupBy("load_id", "school_id").agg(F.hll_sketch_agg("student_key", precision).alias("sketch"))
+
+
+def approx_student_count(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct students per school over all its loads, from the sketches of :func:`student_sketches` alone."""
+    merged = sketches.groupBy("school_id").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+    return merged.select("school_id", F.col("n").cast("double").alias("students_approx"))
 
 
 def grade_layout_mismatch(facts: DataFrame, load_grades: DataFrame) -> DataFrame:

@@ -199,7 +199,7 @@ def subject_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_student_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.approx_student_count(stored_facts(spark, data_dir))
+    return summaries.approx_student_count(_table(spark, data_dir, "student_sketches"))
 
 
 def grade_layout_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ lost executor re-reads a staged table instead of re-decoding files.
 
 Stage 2 derives, from ``bound_rows``, the lenient and strict fact tables
 (partitioned by load and exam), the status of every listed file, the exam list
-of every load and the quarantined rows.
+of every load, the quarantined rows and a sketch of each load's students.
 
 The tables lie under a name made from the input folder and a hash of its upload
 rows and files.  So another application finds a finished load of the same inputs
@@ -25,13 +25,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlens.operators import catalogs, cleaning
+from examlens.operators import catalogs, cleaning, summaries
 from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
 from examlens.sources.tables import folder_key, load_signatures, read_table
 
 STORE_TABLES = ("uploads", "exams", "keyed_rows", "file_checks", "facts", "file_flags", "facts_strict", "status",
-                "quarantine")
+                "quarantine", "student_sketches")
 
 
 @dataclass
@@ -96,6 +96,7 @@ def derive_tables(spark: SparkSession, store: LoadStore) -> None:
     cleaning.file_flags(keyed).write.mode("overwrite").parquet(store.path("file_flags"))
     flags = store.read(spark, "file_flags")
     facts = store.read(spark, "facts")
+    summaries.student_sketches(facts).write.mode("overwrite").parquet(store.path("student_sketches"))
     bound = store.read(spark, "bound_rows")
     store.write_facts(cleaning.strict_facts(bound), "facts_strict")
     cleaning.ingest_status(files, flags, facts).write.mode("overwrite").parquet(store.path("status"))
@@ -115,7 +116,7 @@ def run_load(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame, st
 
 
 # Part of the folder name; a new number leaves loads with other tables alone.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 _BUILT: dict[tuple[str, str], LoadStore] = {}
 
