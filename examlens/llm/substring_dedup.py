@@ -1,11 +1,18 @@
 """Removing passages that an earlier document already has.
 
-Two documents that share a passage of `window` words also share its anchor, the
-lowest of the hashes of its short word groups.  Documents are joined on their
-anchors.  Around each shared anchor the match is extended to both sides, one
-window of words at a time, and every window goes to the first document that
-has it.  Overlapping windows that came from elsewhere merge into maximal
-repeats, whose words are removed.
+Documents meet on seeds and matches grow from there:
+
+1. Texts are cut into long passages at places that their words choose.  A
+   passage that an earlier document has too is a match as it stands.
+2. Two documents that share `window` words also share their anchor, the lowest
+   of the hashes of the short word groups in them.  Around every shared anchor
+   outside the matches of step 1, the match is extended to both sides, one
+   window at a time, as far as an earlier document goes along.
+3. Overlapping matches merge into maximal repeats, whose words are removed.
+
+Keys are dealt to tasks in sorted ranges of (key, document), so the holders of a
+very common passage spread over many tasks.  Passages and windows count as equal
+when 96 bits of two hashes agree.
 """
 
 from __future__ import annotations
@@ -14,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examlens.llm.common import stage, text_blocks
@@ -23,8 +30,10 @@ from examlens.sources.tables import read_table
 
 WINDOW_WORDS = 13
 SEED_WORDS = 4
+PASSAGE_WINDOWS = 32  # windows that start in a passage, on average
 
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+PAIRS = "key long, proof int, doc_id long"
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -71,6 +80,11 @@ class Words:
         at = np.arange(max(0, len(self.hashes) - size + 1))
         return _span_hashes(self.hashes, at, at + size, WORD_POWERS)
 
+    def proofs(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """32 bits of a second hash of words[begin:end]."""
+        other = (self.hashes ^ (self.hashes >> np.uint64(32))) * np.uint64(BYTE_BASE)
+        return (_span_hashes(other, begin, end, BYTE_POWERS) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first words of all windows that lie in one text, and the number of that text."""
         owner = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
@@ -94,20 +108,37 @@ def _anchors(words: Words, at: np.ndarray, window: int, seed: int) -> np.ndarray
     return lowest_of(words.groups(seed), window - seed + 1)[at].view(np.int64)
 
 
-def _pairs(docs: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(docs)], ["key", "doc_id"])
+class Passages:
+    """Long runs of windows, cut where the hash of the first word group of a window says so."""
+
+    def __init__(self, words: Words, at: np.ndarray, owner: np.ndarray, window: int, seed: int):
+        cut = words.groups(seed)[at] % np.uint64(PASSAGE_WINDOWS) == 0
+        cut[1:] |= owner[1:] != owner[:-1]
+        cut[:1] = True
+        first = np.flatnonzero(cut)
+        self.begin, self.end = at[first], at[np.append(first[1:], len(at))[: len(first)] - 1] + window
+        self.owner = owner[first]
+        self.keys = _span_hashes(words.hashes, self.begin, self.end, WORD_POWERS).view(np.int64)
+        self.of_window = np.cumsum(cut) - 1
+
+    def held(self, held: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Whether each window starts in a passage of its text's list."""
+        return _is_held(self.owner, self.keys, held)[self.of_window]
 
 
-def _distinct(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, key) pairs."""
+def _rows(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "proof", "doc_id", "edge"][: len(columns)])
+
+
+def _distinct(owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each distinct (text, key) pair comes first in sorted order."""
     order = np.lexsort((keys, owner))
     owner, keys = owner[order], keys[order]
-    new = np.append(True, (owner[1:] != owner[:-1]) | (keys[1:] != keys[:-1]))[: len(keys)]
-    return owner[new], keys[new]
+    return order[np.append(True, (owner[1:] != owner[:-1]) | (keys[1:] != keys[:-1]))[: len(keys)]]
 
 
 def anchor_table(docs: DataFrame, window: int, seed: int) -> DataFrame:
-    """(key, doc_id): the distinct anchors of every document."""
+    """(key, proof, doc_id): the distinct anchors of every document; they need no proof."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,10 +146,70 @@ def anchor_table(docs: DataFrame, window: int, seed: int) -> DataFrame:
             for rows, offsets, data in text_blocks(batch):
                 words = Words(offsets, data)
                 at, owner = words.windows(window)
-                owner, anchors = _distinct(owner, _anchors(words, at, window, seed))
-                yield _pairs(ids[rows][owner], anchors)
+                anchors = _anchors(words, at, window, seed)
+                one = _distinct(owner, anchors)
+                yield _rows(anchors[one], np.zeros(len(one), np.int32), ids[rows][owner[one]])
+
+    return docs.mapInArrow(run, PAIRS)
+
+
+def passage_table(docs: DataFrame, window: int, seed: int) -> DataFrame:
+    """(key, proof, doc_id): the passages of every document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for rows, offsets, data in text_blocks(batch):
+                words = Words(offsets, data)
+                passages = Passages(words, *words.windows(window), window, seed)
+                yield _rows(passages.keys, words.proofs(passages.begin, passages.end), ids[rows][passages.owner])
+
+    return docs.mapInArrow(run, PAIRS)
+
+
+def _in_ranges(pairs: DataFrame) -> DataFrame:
+    """Sorted by key and document, in ranges that may cut the holders of one key."""
+    order = ["key", "proof", "doc_id"]
+    return pairs.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    return docs.mapInArrow(run, "key long, doc_id long")
+
+def _holders(batches: Iterator[pa.RecordBatch], with_first: bool) -> Iterator[pa.RecordBatch]:
+    """The rows of a sorted range whose key a smaller doc_id in the range has, if asked with that first holder.
+
+    The range's first and last rows follow as edges: their keys may have holders in other ranges.
+    """
+    group = None  # key, proof and first holder of the last row's group
+    for batch in batches:
+        key, proof, doc = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "proof", "doc_id"))
+        if not len(key):
+            continue
+        starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (proof[1:] != proof[:-1])))
+        first, size = doc[starts], np.diff(np.append(starts, len(key)))
+        if group is None:
+            yield _rows(key[:1], proof[:1], doc[:1], np.array([True]))
+        elif group[:2] == (key[0], proof[0]):
+            first[0] = group[2]
+        later = doc > np.repeat(first, size)
+        yield _rows(key[later], proof[later], doc[later], np.zeros(later.sum(), bool))
+        if with_first:
+            met = np.logical_or.reduceat(later, starts)
+            yield _rows(key[starts][met], proof[starts][met], first[met], np.zeros(met.sum(), bool))
+        group, last = (key[-1], proof[-1], first[-1]), _rows(key[-1:], proof[-1:], doc[-1:], np.array([True]))
+    if group is not None:
+        yield last
+
+
+def shared_keys(pairs: DataFrame) -> DataFrame:
+    """(doc_id, key) of all keys with several holders, and of a few others at the edges of ranges."""
+    return _in_ranges(pairs).mapInArrow(lambda batches: _holders(batches, True), f"{PAIRS}, edge boolean").select("doc_id", "key")
+
+
+def repeated_keys(pairs: DataFrame, name: str) -> DataFrame:
+    """(doc_id, key) of all keys that a smaller doc_id has too."""
+    found = stage(_in_ranges(pairs).mapInArrow(lambda batches: _holders(batches, False), f"{PAIRS}, edge boolean"), name)
+    # Two edges a range: whatever precedes the first row of a range under its key ends at another edge.
+    edges = found.where("edge").withColumn("_first", F.min("doc_id").over(Window.partitionBy("key", "proof")))
+    return found.where("not edge").select("doc_id", "key").unionByName(edges.where("doc_id > _first").select("doc_id", "key"))
 
 
 def _held(batch: pa.RecordBatch, rows: slice) -> tuple[np.ndarray, np.ndarray]:
@@ -135,30 +226,34 @@ def _is_held(owner: np.ndarray, keys: np.ndarray, held: tuple[np.ndarray, np.nda
 
 
 def window_table(docs: DataFrame, window: int, seed: int) -> DataFrame:
-    """(key, doc_id): the distinct windows around the shared anchors in each document's `keys`."""
+    """(key, proof, doc_id): the distinct windows around the anchors in each document's `keys`, but for passages in `keys`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for rows, offsets, data in text_blocks(batch):
-                words = Words(offsets, data)
+                words, held = Words(offsets, data), _held(batch, rows)
                 at, owner = words.windows(window)
-                near = _is_held(owner, _anchors(words, at, window, seed), _held(batch, rows))
-                owner, windows = _distinct(owner[near], words.groups(window)[at[near]].view(np.int64))
-                yield _pairs(ids[rows][owner], windows)
+                near = _is_held(owner, _anchors(words, at, window, seed), held)
+                near &= ~Passages(words, at, owner, window, seed).held(held)
+                at, owner = at[near], owner[near]
+                windows = words.groups(window)[at].view(np.int64)
+                one = _distinct(owner, windows)
+                yield _rows(windows[one], words.proofs(at[one], at[one] + window), ids[rows][owner[one]])
 
-    return docs.mapInArrow(run, "key long, doc_id long")
+    return docs.mapInArrow(run, PAIRS)
 
 
-def cut_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Cut the windows in each document's `keys`: (doc_id, n_words, n_removed, kept_text), the words left joined by spaces."""
+def cut_repeats(docs: DataFrame, window: int, seed: int) -> DataFrame:
+    """Cut the windows and passages in each document's `keys`: (doc_id, n_words, n_removed, kept_text), the words left joined by spaces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, offsets, data in text_blocks(batch):
-                words = Words(offsets, data)
+                words, held = Words(offsets, data), _held(batch, rows)
                 at, owner = words.windows(window)
-                hit = at[_is_held(owner, words.groups(window)[at].view(np.int64), _held(batch, rows))]
+                hit = _is_held(owner, words.groups(window)[at].view(np.int64), held)
+                hit = at[hit | Passages(words, at, owner, window, seed).held(held)]
                 depth = np.zeros(len(words.starts) + 1, np.int64)
                 depth[hit] += 1
                 np.subtract.at(depth, hit + window, 1)
@@ -192,12 +287,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
     texts, and those shorter than a window, lose nothing.
     """
     docs = docs.select("doc_id", "text")
-    anchors = anchor_table(docs, window, seed)
-    shared = anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    windows = stage(window_table(_with_keys(docs, anchors.join(shared, "key", "left_semi")), window, seed), "windows")
-    first = windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key", "first")
-    later = windows.join(first, "key").where("doc_id > first").select("doc_id", "key")
-    return cut_windows(_with_keys(docs, later), window)
+    passages = repeated_keys(passage_table(docs, window, seed), "passages")
+    anchors = shared_keys(anchor_table(docs, window, seed))
+    windows = repeated_keys(window_table(_with_keys(docs, anchors.unionByName(passages)), window, seed), "windows")
+    return cut_repeats(_with_keys(docs, windows.unionByName(passages)), window, seed)
 
 
 def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
