@@ -3,17 +3,19 @@
 Fingerprints within `distance` bits are found by meeting in the middle: if two
 of them differ in at most 4 bits, some value lies within 2 bits of both.  One
 ball of radius 2 around 64 bits holds 2,081 values, so the search first narrows
-down who needs one.  Of the two 32-bit halves of a close pair, one differs in at
-most 2 bits; balls of radius 1 around each half (66 values) therefore already
-bring every close pair together.  A half-ball value shared by just two
-fingerprints is settled by comparing them.  Only fingerprints that meet in
-larger groups send out their full ball, and there no comparison of pairs is
-needed: all that share a value lie within `distance` of each other.
+down who needs one.  Cut the 64 bits into three blocks: of up to 4 differing
+bits at least 2 fall into one block, so the other two blocks together differ in
+at most 2.  Balls of radius 1 around each pair of blocks (131 values of 42 or 43
+bits) therefore already bring every close pair together, and hardly any others.
+A value shared by just two fingerprints is settled by comparing them.  Only
+fingerprints that meet in larger groups send out their full ball, and there no
+comparison of pairs is needed: all that share a value lie within `distance` of
+each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -30,6 +32,7 @@ from examlens.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
+BLOCKS = (range(22), range(22, 43), range(43, 64))
 # Letters A-Z become lower case, white space becomes a space.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 
@@ -72,9 +75,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fp long")
 
 
-def flips(width: int, radius: int) -> np.ndarray:
-    """All masks that flip at most `radius` of the lowest `width` bits."""
-    masks = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
+def flips(places: Iterable[int], radius: int) -> np.ndarray:
+    """All masks that flip at most `radius` of the bits at these places."""
+    masks = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(places, r)]
     return np.array(masks, np.uint64).view(np.int64)
 
 
@@ -91,20 +94,17 @@ def _spread(fps: DataFrame, keys, rows: int) -> DataFrame:
     return fps.mapInArrow(run, "key long, fp long")
 
 
-def half_balls(fps: DataFrame, distance: int) -> DataFrame:
-    """Every value within a quarter of the distance of each 32-bit half."""
-    masks, low = flips(32, distance // 4), (1 << 32) - 1
-
-    def keys(fp: np.ndarray) -> np.ndarray:
-        lower, upper = fp & low, (fp >> 32) & low
-        return np.hstack([lower[:, None] ^ masks, (upper[:, None] ^ masks) | (1 << 32)])
-
-    return _spread(fps, keys, 4096)
+def block_balls(fps: DataFrame, distance: int) -> DataFrame:
+    """Every value near each pair of blocks: within half the bits that may differ there."""
+    radius = -(-(distance - -(-distance // 3)) // 2)
+    pairs = [[*a, *b] for a, b in combinations(BLOCKS, 2)]
+    areas = [(np.bitwise_or.reduce(flips(places, 1)), flips(places, radius)) for places in pairs]
+    return _spread(fps, lambda fp: np.hstack([(fp & area)[:, None] ^ masks for area, masks in areas]), 4096)
 
 
 def balls(fps: DataFrame, distance: int) -> DataFrame:
     """Every value within half the distance of each fingerprint."""
-    masks = flips(64, distance // 2)
+    masks = flips(range(64), distance // 2)
     return _spread(fps, lambda fp: fp[:, None] ^ masks, 64)
 
 
@@ -130,13 +130,13 @@ def close_links(fps: DataFrame, distance: int = MAX_BITS) -> DataFrame:
     `fps` has distinct fingerprints.  Not every close pair gets its own link,
     but any two are connected through links.
     """
-    halves = half_balls(fps, distance)
+    parts = block_balls(fps, distance)
     met = stage(
-        halves.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"), "met"
+        parts.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"), "met"
     )
     pairs = met.where((F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
     # A plain merge join at every size: hot keys split, and no side has to fit into memory.
-    crowded = halves.join(met.where("n > 2").select("key").hint("merge"), "key", "left_semi").select("fp").distinct()
+    crowded = parts.join(met.where("n > 2").select("key").hint("merge"), "key", "left_semi").select("fp").distinct()
     stars = balls(crowded, distance).repartition("key").sortWithinPartitions("key", "fp").mapInArrow(_stars, "a long, b long")
     return pairs.unionByName(stars).distinct()
 
