@@ -23,7 +23,7 @@ from examlens.llm.common import text_blocks, worker_state
 from examlens.session import tune_session
 from examlens.sources.tables import read_table
 
-SAMPLE_DOCS, SAMPLE_CHARS = 80, 800
+SAMPLE_DOCS, SAMPLE_CHARS, SAMPLE_PIECES = 80, 800, 4
 PIECE = 1024
 UNKNOWN = "und"
 NEW_PHRASE = np.int32(1 << 30)
@@ -136,11 +136,19 @@ def parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return worker_state(("languages", samples), lambda: CrossParser(samples))
 
 
+def spread_pieces(chars: int, pieces: int = SAMPLE_PIECES) -> F.Column:
+    """About `chars` characters of a text, from one place in each of its `pieces` equal parts, drawn by a hash; short texts whole."""
+    size, length = chars // pieces, F.length("text")
+    room = F.greatest(F.lit(1), F.floor(length / pieces) - size + 1)
+    places = [F.floor(length * i / pieces) + F.pmod(F.xxhash64("doc_id", F.lit(i)), room) + 1 for i in range(pieces)]
+    return F.when(length <= chars, F.col("text")).otherwise(F.concat_ws(" ", *[F.substring("text", at.cast("int"), F.lit(size)) for at in places]))
+
+
 def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
-    """A bounded sample of every language: the first characters of documents drawn by a hash of their id."""
+    """A bounded sample of every language: pieces from all over documents drawn by a hash of their id."""
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = (
-        docs.where("lang is not null and text is not null").select("lang", "doc_id", F.substring("text", 1, sample_chars).alias("text"))
+        docs.where("lang is not null and text is not null").select("lang", "doc_id", spread_pieces(sample_chars).alias("text"))
         .withColumn("_n", F.row_number().over(drawn)).where(F.col("_n") <= sample_docs)
         .groupBy("lang").agg(F.concat_ws(" ", F.expr("transform(array_sort(collect_list(struct(_n, text))), r -> r.text)")).alias("text"))
     ).collect()
