@@ -2,9 +2,10 @@
 
 Training documents that people labelled give a lexicon: words that turn up in
 toxic texts, in many different contexts, and hardly ever in clean ones.  The
-lexicon is a trie; a Levenshtein automaton walks it to recognise words one or
-two edits away.  The walk's states are sets of (trie node, edits so far),
-worked out once and remembered.
+lexicon is a trie; a Levenshtein automaton walks it to recognise words one edit
+away, long ones two.  A letter too many, missing or wrong is an edit, and so are
+two neighbours that changed places.  The walk's states are sets of (trie node,
+edits so far), worked out once and remembered.
 
 A window around each hit tells whether the word is thrown at someone or
 quoted.  A document's score is the share of toxic documents among the training
@@ -27,7 +28,6 @@ from examlens.session import tune_session
 from examlens.sources.tables import read_table
 
 TRAIN_PER_CLASS = 6000
-LEXICON_WORDS = 1000
 LEAST_EVIDENCE, LEAST_CONTEXTS, LEAST_PRECISION = 30, 3, 0.9
 WINDOW_CHARS = 80
 THRESHOLD = 0.7
@@ -40,8 +40,8 @@ REPORTING = frozenset("said wrote called quote quoted word term sagte schrieb na
 
 
 def edits_allowed(word: str) -> int:
-    """Misspellings accepted for a lexicon word: none up to 4 letters, one beyond."""
-    return int(len(word) > 4)
+    """Misspellings accepted for a lexicon word: none up to 4 letters, one beyond, two from 9."""
+    return (len(word) > 4) + (len(word) > 8)
 
 
 class FuzzyLexicon:
@@ -62,37 +62,48 @@ class FuzzyLexicon:
                 node = self.children[node][c]
                 self.most[node] = max(self.most[node], allowed)
             self.ends[node] = allowed
+        # A state's members are (node, awaited letter); the letter is empty but for half of a swap.
         self.states: dict[tuple, int] = {}
         self.members: list[tuple] = []
         self.steps: list[dict[str, int]] = []
         self.distance: list[int | None] = []
-        self.start = self._state({0: 0})
+        self.start = self._state({(0, ""): 0})
 
-    def _state(self, edits: dict[int, int]) -> int:
-        """The number of a set of trie nodes with their fewest edits; letters missing from the text are skipped here."""
-        reached = {n: e for n, e in edits.items() if e <= self.most[n]}
-        queue = list(reached)
+    def _state(self, edits: dict[tuple[int, str], int]) -> int:
+        """The number of a set of members with their fewest edits; letters missing from the text are skipped here."""
+        reached = {m: e for m, e in edits.items() if e <= self.most[m[0]]}
+        queue = [m for m in reached if not m[1]]
         while queue:
-            node = queue.pop()
-            for child in self.children[node].values():
-                e = reached[node] + 1
-                if e <= self.most[child] and e < reached.get(child, 9):
-                    reached[child] = e
-                    queue.append(child)
+            member = queue.pop()
+            for child in self.children[member[0]].values():
+                e = reached[member] + 1
+                if e <= self.most[child] and e < reached.get((child, ""), 9):
+                    reached[child, ""] = e
+                    queue.append((child, ""))
         key = tuple(sorted(reached.items()))
         if key not in self.states:
             self.states[key] = len(self.members)
             self.members.append(key)
             self.steps.append({})
-            self.distance.append(min((e for n, e in key if e <= self.ends.get(n, -1)), default=None))
+            self.distance.append(min((e for (n, awaited), e in key if not awaited and e <= self.ends.get(n, -1)), default=None))
         return self.states[key]
 
     def _step(self, state: int, c: str) -> int:
-        edits: dict[int, int] = {}
-        for node, e in self.members[state]:
-            edits[node] = min(edits.get(node, 9), e + 1)  # a letter too many
+        edits: dict[tuple[int, str], int] = {}
+
+        def reach(node: int, e: int, awaited: str = "") -> None:
+            edits[node, awaited] = min(edits.get((node, awaited), 9), e)
+
+        for (node, awaited), e in self.members[state]:
+            if awaited:
+                if awaited == c:
+                    reach(node, e)
+                continue
+            reach(node, e + 1)  # a letter too many
             for letter, child in self.children[node].items():
-                edits[child] = min(edits.get(child, 9), e + (letter != c))
+                reach(child, e + (letter != c))
+                if letter != c and c in self.children[child]:
+                    reach(self.children[child][c], e + 1, letter)
         self.steps[state][c] = new = self._state(edits)
         return new
 
@@ -194,7 +205,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_CLASS)
     found = (
         by_doc.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"), F.approx_count_distinct(F.expr("if(toxic = 1, previous, null)")).alias("contexts"))
         .where((toxic >= LEAST_PRECISION * n) & (evidence >= LEAST_EVIDENCE) & (F.col("contexts") >= LEAST_CONTEXTS))
-        .orderBy(F.desc("toxic"), "word").limit(LEXICON_WORDS).collect()
+        .select("word").collect()  # the bounded sample bounds their number
     )
     lexicon = sorted(r["word"] for r in found)
 

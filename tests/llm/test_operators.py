@@ -225,6 +225,29 @@ def test_toxic_words_and_misspellings(spark, docs, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
 
 
+def test_misspellings_equal_a_plain_edit_distance():
+    def plain(a, b):
+        d = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1) if not i * j}
+        for i in range(1, len(a) + 1):
+            for j in range(1, len(b) + 1):
+                d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, d[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
+                if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                    d[i, j] = min(d[i, j], d[i - 2, j - 2] + 1)
+        return d[len(a), len(b)]
+
+    rng = random.Random(4)
+    lexicon = ["".join(rng.choices("abc", k=n)) for n in (3, 4, 5, 6, 8, 9, 11, 12)]
+    fuzzy = toxicity.FuzzyLexicon(lexicon)
+    for _ in range(3000):
+        word = list(rng.choice(lexicon))
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(word))
+            word[at : at + 2] = rng.choice([word[at : at + 2][::-1], word[at : at + 1], [*word[at : at + 2], "a"], ["b"]])
+        word = "".join(word)
+        near = [plain(word, known) for known in lexicon if plain(word, known) <= toxicity.edits_allowed(known)]
+        assert fuzzy.match(word) == min(near, default=None)
+
+
 def test_copies_and_set_phrases_keep_insults_in_the_lexicon(spark):
     # The insults are made up for the test.
     rng = random.Random(9)
