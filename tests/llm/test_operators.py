@@ -276,11 +276,6 @@ def test_quality_limits(spark, docs, no_docs):
     assert quality.judge_quality(no_docs, no_docs).count() == 0
 
 
-def test_kneser_ney_sums_to_one():
-    counts = np.random.default_rng(0).poisson(0.4, (5, 5, 5))
-    assert np.allclose(quality.kneser_ney(counts).sum(axis=-1), 1)
-
-
 def test_vectors_link_above_the_threshold(spark):
     rng = np.random.default_rng(9)
     base = rng.standard_normal((40, 16))
