@@ -19,7 +19,8 @@ def padded(text):
 
 
 def grams(text, n):
-    return [padded(text)[i : i + n] for i in range(quality.ORDER - n, len(padded(text)) - n + 1)]
+    line = padded(text)
+    return [line[i : i + n] for i in range(quality.ORDER - n, len(line) - n + 1)]
 
 
 def plain_model(training, judged):
