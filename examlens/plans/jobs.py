@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens import layouts as L
-from examlens.operators import catalogs, cleaning, comparisons, exam_reports, fairness, identities, progress, reports, summaries
+from examlens.operators import catalogs, cleaning, comparisons, exam_reports, fairness, identities, printing, progress, reports, summaries
 from examlens.operators.cleaning import FACT_COLUMNS
 from examlens.plans.load import LoadStore, store_for
 from examlens.session import tune_session
@@ -309,6 +309,16 @@ def section_cards_every_section_job(spark: SparkSession, data_dir: str) -> DataF
     return reports.read_cards(spark, path, cards.schema)
 
 
+def printed_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards of every section as HTML documents, a file each under the load store."""
+    store = _store(spark, data_dir)
+    fp, exams = _facts_pos(spark, data_dir), _exams(spark, data_dir)
+    cards = reports.section_cards_every_section(fp, exams, _catalog(spark, data_dir), reports.sorted_roster(fp))
+    path = store.path("cards_printed")
+    printing.write_documents(printing.section_documents(cards, exams), path)
+    return printing.read_documents(spark, path)
+
+
 def student_subject_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.student_subject_series(stored_facts(spark, data_dir), _catalog(spark, data_dir))
 
@@ -366,6 +376,15 @@ def score_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.score_percentiles(_current_facts(spark, data_dir), _load_grades(spark, data_dir))
 
 
+def section_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    exams = _exams(spark, data_dir)
+    return fairness.section_growth(progress.progress_first_last(_current_facts(spark, data_dir), exams), exams, _load_grades(spark, data_dir))
+
+
+def predicted_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fairness.predicted_totals(_current_facts(spark, data_dir), _exams(spark, data_dir), _load_grades(spark, data_dir))
+
+
 # --- split students -----------------------------------------------------------
 
 def relink_split_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
