@@ -129,10 +129,12 @@ def meet_in_blocks(members: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def compare_blocks(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links between two blocks of a leaf, or within one: for each vector how many new links it has here, counting copies, and the smallest id among them."""
+    """Links between two blocks of a leaf, or within one: for each vector how many new links it has here, counting copies, and the smallest id that these links reach."""
+    # In the order of ids, so the first vector of a group has its smallest id.
+    members = members.sort_values("id", ignore_index=True)
     vectors = np.stack([np.frombuffer(u, np.float64) for u in members["unit"]])
     ids, copies, block = members["id"].to_numpy(), members["copies"].to_numpy(np.float64), members["block"].to_numpy()
-    links, smallest = np.zeros(len(ids), np.int64), ids.copy()
+    links, first_reached = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
     # The leaves of earlier trees, and earlier ones of this tree, where a pair may have met before.
     earlier = [own[own < members["leaf"].iloc[0]] for own in map(np.asarray, members["leaves"])]
@@ -152,13 +154,17 @@ def compare_blocks(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
             if new.any():
                 new &= before[some] @ before[columns].T == 0
                 links[some] += (new @ copies[columns]).astype(np.int64)
-                smallest[some] = np.minimum(smallest[some], np.where(new, ids[columns], ids[some][:, None]).min(axis=1))
+                apart = new & (first_reached[columns] != first_reached[some][:, None])
+                for row in np.flatnonzero(apart.any(axis=1)):
+                    joined = np.zeros(len(ids), bool)
+                    joined[first_reached[columns[new[row]]]] = joined[first_reached[some[row]]] = True
+                    first_reached[joined[first_reached]] = joined.argmax()
 
     one, other = block == members["one"].iloc[0], block == members["other"].iloc[0]
     for rows, columns in [(one, other)] if (one == other).all() else [(one, other), (other, one)]:
         compare(np.flatnonzero(rows & ~together), np.flatnonzero(columns))
         compare(np.flatnonzero(rows & together), np.flatnonzero(columns & ~together))
-    return pd.DataFrame({"id": ids, "links": links, "smallest": smallest})
+    return pd.DataFrame({"id": ids, "links": links, "smallest": ids[first_reached]})
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, leaf: int = LEAF) -> DataFrame:

@@ -292,6 +292,14 @@ def test_vectors_link_above_the_threshold(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in odd)
 
 
+def test_vectors_that_share_only_a_larger_neighbour_are_one_component(spark):
+    # Neighbours are 15 degrees apart (cosine 0.97), all others too far to link.
+    angles = {1: 0, 2: 30, 3: 15, 4: 60, 5: 45}
+    rows = [(i, [float(np.cos(np.radians(a))), float(np.sin(np.radians(a)))], 1) for i, a in angles.items()]
+    found = by_id(embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")), "vec_id")
+    assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {1: (1, 1), 2: (2, 1), 3: (2, 1), 4: (1, 1), 5: (2, 1)}
+
+
 def test_large_groups_of_near_copies_keep_all_links(spark):
     rng = np.random.default_rng(8)
     centre = rng.standard_normal(64)
