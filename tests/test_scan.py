@@ -3,10 +3,11 @@
 import csv
 import io
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from examlens.sources import scan_csv_sheets, scan_sheets, scan_xlsx_sheets
+from examlens.sources import scan_csv_sheets, scan_sheets, scan_xlsx_sheets, sheets
 from examlens.sources.tables import read_table
 from examlens.sources.workbook import NotAWorkbook, read_first_sheet
 from tests.brute import NULLS
@@ -55,6 +56,15 @@ def test_workbook_cells(spark):
         assert got[(p, 4)].cells == [None] * 4
 
 
+def test_decoded_workbooks_leave_a_few_at_a_time():
+    book = to_xlsx([["a"], ["b"], ["c"]])
+    contents = pd.Series([None, book[:40]] + [book] * 50)
+    parts = list(sheets._decode_workbooks.func(iter([contents, contents[:1]])))
+    assert max(part["rows"].notna().sum() for part in parts) <= sheets.DECODED_AT_ONCE
+    opened = [o for part in parts for o in part["opened"]]
+    assert opened == [None, False] + [True] * 50 + [None]
+
+
 def test_truncated_workbook_falls_back_to_text(spark):
     wb = to_xlsx([["a"], ["b"], ["c"]])
     df = spark.createDataFrame([("t.xlsx", wb[:40])], "path string, content binary")
