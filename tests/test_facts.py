@@ -1,5 +1,7 @@
 """Fact tables and file status against the plain-Python restatement of the rules."""
 
+import os
+
 import pytest
 
 from examlens.plans import jobs
@@ -61,3 +63,17 @@ def test_rerun_replaces_output(spark, small_dir):
     before = store.read(spark, "facts").count()
     run_load(spark, read_table(spark, small_dir, "uploads"), read_table(spark, small_dir, "sheet_files"), store)
     assert store.read(spark, "facts").count() == before
+
+
+@pytest.mark.parametrize("table", ["facts", "facts_strict"])
+def test_folders_do_not_grow_with_loads(spark, tmp_path, table):
+    from examlens.operators.cleaning import FACT_COLUMNS, FACT_SCHEMA
+    from examlens.plans.load import LOAD_PARTS, LoadStore
+    store = LoadStore(str(tmp_path))
+    facts = spark.range(300).selectExpr("id div 3 load_id", "cast(id % 3 as int) exam_seq")
+    whole = spark.createDataFrame([], FACT_SCHEMA).unionByName(facts, allowMissingColumns=True)
+    store.write_facts(whole, table)
+    folders = {folder for folder, _, files in os.walk(store.path(table)) if any(f.endswith(".parquet") for f in files)}
+    assert len(folders) <= 3 * LOAD_PARTS
+    assert all("exam_seq=" in f for f in folders)
+    assert store.read(spark, table).select(*FACT_COLUMNS).exceptAll(whole).isEmpty() and store.read(spark, table).count() == 300
