@@ -77,3 +77,11 @@ def test_folders_do_not_grow_with_loads(spark, tmp_path, table):
     assert len(folders) <= 3 * LOAD_PARTS
     assert all("exam_seq=" in f for f in folders)
     assert store.read(spark, table).select(*FACT_COLUMNS).exceptAll(whole).isEmpty() and store.read(spark, table).count() == 300
+
+
+def test_strict_facts_use_the_numbers_already_read(spark, small_dir):
+    from examlens import layouts
+    from examlens.operators import cleaning
+    cells = [c for c in layouts.bound_columns() if c not in ("no_text", "student_name", "class_label")]
+    rows = jobs._table(spark, small_dir, "data_rows").drop(*cells)
+    assert cleaning.strict_facts(rows).exceptAll(jobs.load_exam_facts_strict_job(spark, small_dir)).isEmpty()
