@@ -39,6 +39,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlens import layouts
 from examlens.operators import cleaning, summaries
 from examlens.session import job_dir, tune_session, write_partitioned
 from examlens.sources.sheets import scan_grids
@@ -54,6 +55,9 @@ SCHEMAS = {
     "applied": "load_id long, signature long",
 }
 
+# Cells that facts and status no longer need once a row's key and numbers are known.
+SPENT_CELLS = [name for name in layouts.bound_columns() if name not in ("student_name", "class_label")]
+
 # Part of the store's folder name; a new number leaves stores with other tables alone.
 LAYOUT_VERSION = 3
 
@@ -138,7 +142,7 @@ def load_tables(spark: SparkSession, uploads: DataFrame, sheet_files: DataFrame,
     """
     listed = cleaning.listed_files(uploads)
     rows = cleaning.sheet_rows(cleaning.attach_grids(listed, scan_grids(listed_contents(listed, sheet_files))))
-    keyed = cleaning.keyed_rows(rows)
+    keyed = cleaning.keyed_rows(rows).drop(*SPENT_CELLS)
     keyed.write.mode("overwrite").parquet(staging)
     rows = spark.read.schema(keyed.schema).parquet(staging)
     files, keyed = cleaning.file_checks(rows), rows.where(~F.col("is_file"))
