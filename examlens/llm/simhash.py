@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examlens.llm.common import stage, worker_state
@@ -130,13 +130,12 @@ def close_links(fps: DataFrame, distance: int = MAX_BITS) -> DataFrame:
     `fps` has distinct fingerprints.  Not every close pair gets its own link,
     but any two are connected through links.
     """
-    parts = block_balls(fps, distance)
-    met = stage(
-        parts.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"), "met"
-    )
-    pairs = met.where((F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
-    # A plain merge join at every size: hot keys split, and no side has to fit into memory.
-    crowded = parts.join(met.where("n > 2").select("key").hint("merge"), "key", "left_semi").select("fp").distinct()
+    # One shuffle of the keys serves both groups of two and larger ones.
+    sharing = F.count("*").over(Window.partitionBy("key"))
+    met = stage(block_balls(fps, distance).withColumn("n", sharing).where("n > 1"), "met")
+    pairs = met.where("n = 2").groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).select("a", "b")
+    pairs = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
+    crowded = met.where("n > 2").select("fp").distinct()
     stars = balls(crowded, distance).repartition("key").sortWithinPartitions("key", "fp").mapInArrow(_stars, "a long, b long")
     return pairs.unionByName(stars).distinct()
 

@@ -19,3 +19,18 @@ def test_links_join_all_close_fingerprints_and_few_meet_by_chance(spark):
     assert links == {frozenset(p) for i, p in enumerate(zip(*signed, strict=True)) if i % 5 < 4}
     met = simhash.block_balls(fps, 4).groupBy("key").agg(F.count("*").alias("n")).where("n > 2").count()
     assert met == 0
+
+
+def test_keys_are_made_once(spark, monkeypatch):
+    """Also where more than two fingerprints share a key."""
+    made, keys = spark.sparkContext.accumulator(0), simhash.block_balls
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(simhash, "block_balls", lambda fps, distance: keys(fps, distance).mapInArrow(counted, "key long, fp long"))
+    fps = spark.createDataFrame([(0,), (1,), (2,), (4,), (1 << 40,)], "fp long")
+    assert simhash.close_links(fps).count() >= 4
+    assert made.value == keys(fps, 4).count()
