@@ -65,6 +65,27 @@ def test_rerun_replaces_output(spark, small_dir):
     assert store.read(spark, "facts").count() == before
 
 
+def test_tables_are_made_when_first_read(spark, small_dir, tmp_path):
+    import shutil
+    from examlens.plans import load
+    for name in ("uploads", "sheet_files"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), tmp_path)
+    whole = load.store_for(spark, small_dir)
+    store = load.store_for(spark, str(tmp_path))
+    assert store.pending == set(load.DERIVED_TABLES)
+    assert jobs.max_scores_job(spark, str(tmp_path)).exceptAll(jobs.max_scores_job(spark, small_dir)).isEmpty()
+    assert store.pending == set(load.DERIVED_TABLES) - {"facts"}
+    # Another application finds the finished tables and makes the others.
+    later = load.LoadStore(store.root)
+    later.pending = set(load.DERIVED_TABLES) - later.finished(spark)
+    assert later.pending == store.pending
+    for table in load.DERIVED_TABLES[::-1]:
+        if table != "student_sketches":
+            got, want = later.read(spark, table), whole.read(spark, table)
+            assert got.count() == want.count() and sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert later.pending == {"student_sketches"}
+
+
 @pytest.mark.parametrize("table", ["facts", "facts_strict"])
 def test_folders_do_not_grow_with_loads(spark, tmp_path, table):
     from examlens.operators.cleaning import FACT_COLUMNS, FACT_SCHEMA
